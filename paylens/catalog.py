@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens import tables
-from paylens.operators import conform, report
+from paylens.operators import approx, attempts, conform, linkage, quality, report, summaries, versions
 
 
 def refused_legitimate_report(
@@ -69,3 +69,235 @@ def report_order_summary(spark: SparkSession, tables_dir: str, year: int = repor
     """The report collapsed to one row per order id."""
     pairs = report.report_pairs(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year)
     return report.report_order_summary(pairs)
+
+
+# --- data quality -----------------------------------------------------------
+
+def status_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw payment status spelling, its count and the report's reading."""
+    return quality.status_text_profile(tables.payment_rows(spark, tables_dir))
+
+
+def verdict_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw fraud verdict spelling, its reading and count."""
+    return quality.verdict_text_profile(tables.payment_rows(spark, tables_dir))
+
+
+def csv_line_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing order CSV lines that break the seven-column layout."""
+    return quality.csv_line_defects(tables.order_csv_lines(spark, tables_dir))
+
+
+def json_line_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing payment JSON lines that are broken or carry unexpected keys or values."""
+    return quality.json_line_defects(tables.payment_json_lines(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, blanks and distinct values per column of both raw feeds."""
+    return quality.column_null_profile(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def late_payment_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment landing file, rows that arrived late and how late."""
+    return quality.late_payment_arrivals(tables.payment_rows(spark, tables_dir))
+
+
+def exact_duplicate_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows delivered more than once, identical in every column."""
+    return quality.exact_duplicates(tables.order_rows(spark, tables_dir))
+
+
+def exact_duplicate_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment rows delivered more than once, identical in every field."""
+    return quality.exact_duplicates(tables.payment_rows(spark, tables_dir))
+
+
+# --- versions and linkage ------------------------------------------------
+
+def conflicting_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids arriving with conflicting contents."""
+    return versions.conflicting_order_versions(tables.order_rows(spark, tables_dir))
+
+
+def order_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per order id."""
+    return versions.order_latest_version(tables.order_rows(spark, tables_dir))
+
+
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose order id matches no order, with the reason."""
+    return linkage.orphan_payments(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def orders_without_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids with no payment attempt at all."""
+    return linkage.orders_without_payment(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def order_id_collision_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers linked through shared order ids, by connected component."""
+    return linkage.collision_components(spark, tables.order_rows(spark, tables_dir))
+
+
+# --- payment attempts --------------------------------------------------------
+
+def payment_outcome_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of all payment attempts per order id."""
+    return attempts.payment_outcome_per_order(tables.payment_rows(spark, tables_dir))
+
+
+def recovered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders recovered by an approval after a legitimate refusal."""
+    return attempts.recovered_orders(tables.payment_rows(spark, tables_dir))
+
+
+def payment_attempt_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment attempts numbered in processing order per order."""
+    return attempts.payment_attempt_sequence(tables.payment_rows(spark, tables_dir))
+
+
+def first_payment_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's first payment attempt."""
+    return attempts.first_payment_per_order(tables.payment_rows(spark, tables_dir))
+
+
+def method_switch_after_refusal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment method changes right after a refusal."""
+    return attempts.method_switch_after_refusal(tables.payment_rows(spark, tables_dir))
+
+
+def card_testing_bursts(spark: SparkSession, tables_dir: str, min_refused: int = 5) -> DataFrame:
+    """Ten-minute windows with many refused attempts on one order."""
+    return attempts.card_testing_bursts(tables.payment_rows(spark, tables_dir), min_refused)
+
+
+def hourly_refusal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refusal rate by UTC hour of day and payment method."""
+    return attempts.hourly_refusal_profile(tables.payment_rows(spark, tables_dir))
+
+
+def daily_payment_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payment attempts by outcome."""
+    return attempts.daily_payment_status_counts(tables.payment_rows(spark, tables_dir))
+
+
+# --- summaries --------------------------------------------------------------
+
+def _pairs(spark: SparkSession, tables_dir: str, year: int, order_extra: tuple[str, ...] = ()) -> DataFrame:
+    return report.report_pairs(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year, order_extra
+    )
+
+
+def refusal_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of payment attempts refused per state."""
+    return summaries.refusal_rate_by_state(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def customer_refusal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, attempts and refusals over current orders."""
+    return summaries.customer_refusal_history(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir)
+    )
+
+
+def daily_orders_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily orders, items and value per state over current orders."""
+    return summaries.daily_orders_by_state(tables.order_rows(spark, tables_dir))
+
+
+def refusal_summary_by_state_method(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR
+) -> DataFrame:
+    """Refused-legitimate rows, orders and value per state and method."""
+    return summaries.refusal_summary_by_state_method(_pairs(spark, tables_dir, year))
+
+
+def refusal_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly refused-legitimate pairs over every year."""
+    orders = conform.conformed_orders(tables.order_rows(spark, tables_dir))
+    payments = report.qualifying_payments(tables.payment_rows(spark, tables_dir))
+    return summaries.refusal_monthly_trend(report.pair_orders_payments(orders, payments))
+
+
+def method_pivot_by_state(spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR) -> DataFrame:
+    """Report rows per state with one count column per payment method."""
+    return summaries.method_pivot_by_state(_pairs(spark, tables_dir, year))
+
+
+def top_products_refused_value(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, k: int = 10
+) -> DataFrame:
+    """Top products by refused-legitimate value."""
+    return summaries.top_products_refused_value(_pairs(spark, tables_dir, year, ("PRODUTO",)), k)
+
+
+def top_customers_refused_by_state(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, k: int = 3
+) -> DataFrame:
+    """Per state, the customers with the most refused-legitimate value."""
+    return summaries.top_customers_refused_by_state(_pairs(spark, tables_dir, year, ("ID_CLIENTE",)), k)
+
+
+def rolling_7day_refusals_by_state(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR
+) -> DataFrame:
+    """Seven-day rolling refused-legitimate rows and value per state."""
+    return summaries.rolling_7day_refusals_by_state(_pairs(spark, tables_dir, year))
+
+
+def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, current orders, dates, value and states."""
+    return summaries.customer_order_summary(tables.order_rows(spark, tables_dir))
+
+
+def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Untidy product texts grouped by normalised name."""
+    return summaries.product_name_variants(tables.order_rows(spark, tables_dir))
+
+
+def fraud_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud scores in bands of ten by verdict, with refusals."""
+    return summaries.fraud_score_bands(tables.payment_rows(spark, tables_dir))
+
+
+def processing_delay_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between order creation and payment processing per method."""
+    return summaries.processing_delay_by_method(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir)
+    )
+
+
+def payments_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment attempts stamped before their order was created."""
+    return summaries.payments_before_order(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def amount_mismatch_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose amount is missing, unreadable or matches no order total."""
+    return summaries.amount_mismatch_payments(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir)
+    )
+
+
+# --- approximate answers ---------------------------------------------------
+
+def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate fraud score percentiles per verdict."""
+    return approx.approx_score_percentiles(tables.payment_rows(spark, tables_dir))
+
+
+def approx_distinct_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per state."""
+    return approx.approx_distinct_customers_by_state(tables.order_rows(spark, tables_dir))
+
+
+def approx_heavy_hitter_orders(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Order ids drawing the most payment attempts."""
+    return approx.approx_heavy_hitter_orders(tables.payment_rows(spark, tables_dir), min_share)
+
+
+def sampled_refusal_estimate(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Refusals per method estimated from a Bernoulli sample."""
+    return approx.sampled_refusal_estimate(tables.payment_rows(spark, tables_dir), fraction)
