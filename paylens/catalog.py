@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens import tables
+from paylens import tables, workspace
 from paylens.operators import approx, attempts, conform, linkage, quality, report, summaries, versions
+from paylens.plans import audit, incremental, landing, publish
 
 
 def refused_legitimate_report(
@@ -301,3 +302,80 @@ def approx_heavy_hitter_orders(spark: SparkSession, tables_dir: str, min_share:
 def sampled_refusal_estimate(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
     """Refusals per method estimated from a Bernoulli sample."""
     return approx.sampled_refusal_estimate(tables.payment_rows(spark, tables_dir), fraction)
+
+
+# --- jobs that write tables ------------------------------------------------------
+
+
+def report_save_modes(
+    spark: SparkSession, tables_dir: str, fmt: str = "parquet", mode: str = "overwrite", out_dir: str | None = None
+) -> DataFrame:
+    """Write the 2025 report twice to a new folder in ``fmt`` with save
+    ``mode`` and read the folder back (``errorifexists`` refuses the second
+    write and keeps the first)."""
+    rows = report.report_pairs(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+    out_dir = out_dir or workspace.fresh_folder(spark, "save-modes")
+    publish.write_twice(rows, out_dir, fmt, mode)
+    return spark.read.format(fmt).load(out_dir)
+
+
+def report_partitioned_by_state(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the report with one folder per state and read it back."""
+    rows = report.report_pairs(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year)
+    out_dir = out_dir or workspace.fresh_folder(spark, "report-by-state")
+    publish.publish_by_state(rows, out_dir)
+    return publish.read_by_state(spark, out_dir)
+
+
+def report_incremental_by_file(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = report.DEFAULT_REPORT_YEAR,
+    out_dir: str | None = None,
+    max_files: int | None = 1000,
+) -> DataFrame:
+    """Bring the incremental report up to date, at most ``max_files``
+    payment files per run, and return its committed rows."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "report-incremental")
+    return incremental.run_until_current(
+        spark, tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), out_dir, year, max_files
+    )
+
+
+def orders_landing_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the landing batch of order CSV lines into the current orders."""
+    current = versions.current_orders(tables.order_rows(spark, tables_dir))
+    out_dir = out_dir or workspace.fresh_folder(spark, "orders-upsert")
+    return landing.upsert_orders_batch(spark, current, tables.order_csv_lines(spark, tables_dir), out_dir)
+
+
+def payments_landing_insert(spark: SparkSession, tables_dir: str, inserts_dir: str | None = None) -> DataFrame:
+    """Insert the landing batch's new payments; return target plus inserts."""
+    inserts_dir = inserts_dir or workspace.fresh_folder(spark, "payments-inserts")
+    return landing.insert_payments_batch(
+        spark, tables.payment_rows(spark, tables_dir), tables.payment_json_lines(spark, tables_dir), inserts_dir
+    )
+
+
+def validate_orders_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label every order row with reasons and split clean from quarantined."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "orders-quarantine")
+    return landing.quarantine_orders(spark, tables.order_rows(spark, tables_dir), out_dir)
+
+
+def validate_payments_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label every payment row with reasons and split clean from quarantined."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "payments-quarantine")
+    return landing.quarantine_payments(spark, tables.payment_rows(spark, tables_dir), out_dir)
+
+
+def report_stage_counts(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, audit_dir: str | None = None
+) -> DataFrame:
+    """Row counts per stage of a report run, appended to an audit table."""
+    audit_dir = audit_dir or workspace.fresh_folder(spark, "stage-counts")
+    return audit.record_stage_counts(
+        spark, tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), audit_dir, year
+    )

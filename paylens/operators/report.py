@@ -18,7 +18,7 @@ sort orders the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
@@ -34,12 +34,17 @@ def in_report_year(orders: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFr
     return orders.where(utc_year(F.col(S.C_ORDER_DATE)) == F.lit(year))
 
 
+def qualifies(status: str = S.C_PAYMENT_STATUS, verdict: str = S.C_FRAUD_FLAG) -> Column:
+    """True for a refused payment (status false) whose fraud verdict reads
+    false; NULL or false otherwise.  A verdict text with no boolean reading
+    fails the job."""
+    return (verdict_boolean_strict(F.col(verdict)) == F.lit(False)) & (F.col(status) == F.lit(False))
+
+
 def refused_legitimate(payments: DataFrame) -> DataFrame:
     """Conformed payments refused (status false) while the fraud verdict reads
-    false.  A NULL status or verdict drops the row; a verdict text with no
-    boolean reading fails the job."""
-    verdict = verdict_boolean_strict(F.col(S.C_FRAUD_FLAG))
-    return payments.where((verdict == F.lit(False)) & (F.col(S.C_PAYMENT_STATUS) == F.lit(False)))
+    false.  A NULL status or verdict drops the row."""
+    return payments.where(qualifies())
 
 
 def pair_orders_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
