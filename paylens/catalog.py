@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens import tables, workspace
 from paylens.operators import approx, attempts, conform, linkage, quality, report, summaries, versions
 from paylens.plans import audit, incremental, landing, publish
+from paylens.streaming import jobs as stream_jobs
 
 
 def refused_legitimate_report(
@@ -379,3 +380,52 @@ def report_stage_counts(
     return audit.record_stage_counts(
         spark, tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), audit_dir, year
     )
+
+
+# --- streaming ---------------------------------------------------------------
+
+
+def streaming_report(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, out_dir: str | None = None
+) -> DataFrame:
+    """Report rows emitted as the payment feed streams in."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "stream-report")
+    return stream_jobs.streaming_report(
+        spark, tables.table_path(tables_dir, tables.PAYMENT_ROWS), tables.order_rows(spark, tables_dir), out_dir, year
+    )
+
+
+def streaming_method_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly attempts and refusals per method over the payment stream."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "stream-method-windows")
+    return stream_jobs.streaming_method_window_counts(spark, tables.table_path(tables_dir, tables.PAYMENT_ROWS), out_dir)
+
+
+def streaming_payment_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct payment row of the stream once."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "stream-dedup")
+    return stream_jobs.streaming_payment_dedup(spark, tables.table_path(tables_dir, tables.PAYMENT_ROWS), out_dir)
+
+
+def streaming_card_testing_alerts(
+    spark: SparkSession, tables_dir: str, min_refused: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Card-testing alerts over the payment stream."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "stream-alerts")
+    return stream_jobs.streaming_card_testing_alerts(
+        spark, tables.table_path(tables_dir, tables.PAYMENT_ROWS), out_dir, min_refused
+    )
+
+
+def streaming_payment_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landing JSON lines parsed as they stream in, bad lines quarantined."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "stream-landing")
+    return stream_jobs.streaming_payment_landing(
+        spark, tables.table_path(tables_dir, tables.PAYMENT_JSON_LINES), out_dir
+    )
+
+
+def streaming_orders_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current orders table maintained from the order stream."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "stream-orders-latest")
+    return stream_jobs.streaming_orders_latest(spark, tables.table_path(tables_dir, tables.ORDER_ROWS), out_dir)
