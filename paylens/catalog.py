@@ -11,10 +11,12 @@ shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylens import tables, workspace
+from paylens import functions, tables, workspace
 from paylens.operators import approx, attempts, conform, linkage, quality, report, summaries, versions
 from paylens.plans import audit, incremental, landing, publish
+from paylens.models import classifiers, segments
 from paylens.streaming import jobs as stream_jobs
 
 
@@ -429,3 +431,117 @@ def streaming_orders_latest(spark: SparkSession, tables_dir: str, out_dir: str |
     """The current orders table maintained from the order stream."""
     out_dir = out_dir or workspace.fresh_folder(spark, "stream-orders-latest")
     return stream_jobs.streaming_orders_latest(spark, tables.table_path(tables_dir, tables.ORDER_ROWS), out_dir)
+
+
+# --- models -------------------------------------------------------------------
+
+
+def fraud_verdict_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud probability of newer payments from a model of older ones."""
+    return classifiers.fraud_verdict_classifier(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def refusal_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of refusal of newer payment attempts from a model of older ones."""
+    return classifiers.refusal_probability_model(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir)
+    )
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Customers clustered by ordering and payment behaviour."""
+    return segments.customer_segments(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), k)
+
+
+def payment_amount_outliers(spark: SparkSession, tables_dir: str, z: float = 4.0) -> DataFrame:
+    """Payment amounts far from the usual amount of their method."""
+    return segments.payment_amount_outliers(tables.payment_rows(spark, tables_dir), z)
+
+
+# --- single operators over whole tables -------------------------------------------
+
+
+def scan_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table read through the generic declared-schema reader."""
+    from paylens.sources import files
+    from paylens.streaming.jobs import ORDER_ROWS_SCHEMA
+
+    return files.read_declared(spark, tables.table_path(tables_dir, tables.ORDER_ROWS), "parquet", ORDER_ROWS_SCHEMA)
+
+
+def cast_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unit price text with its decimal(12,2) reading."""
+    raw = tables.order_rows(spark, tables_dir)
+    return raw.select(F.col("VALOR_UNITARIO").alias("text"), functions.money(F.col("VALOR_UNITARIO")).alias("value"))
+
+
+def cast_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quantity text with its int reading."""
+    raw = tables.order_rows(spark, tables_dir)
+    return raw.select(F.col("QUANTIDADE").alias("text"), functions.quantity(F.col("QUANTIDADE")).alias("value"))
+
+
+def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every creation time text with its UTC instant."""
+    raw = tables.order_rows(spark, tables_dir)
+    return raw.select(F.col("DATA_CRIACAO").alias("text"), functions.wall_clock_utc(F.col("DATA_CRIACAO")).alias("value"))
+
+
+def order_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order row's price and quantity texts with the rounded total."""
+    raw = tables.order_rows(spark, tables_dir)
+    total = functions.order_total(functions.money(F.col("VALOR_UNITARIO")), functions.quantity(F.col("QUANTIDADE")))
+    return raw.select("VALOR_UNITARIO", "QUANTIDADE", total.alias("order_total"))
+
+
+def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status text with spaces trimmed and lower-cased."""
+    raw = tables.payment_rows(spark, tables_dir)
+    return raw.select(F.col("status").alias("text"), functions.normalize_text(F.col("status")).alias("value"))
+
+
+def parse_status_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status text with its three-valued reading."""
+    raw = tables.payment_rows(spark, tables_dir)
+    return raw.select(F.col("status").alias("text"), functions.status_flag(F.col("status")).alias("value"))
+
+
+def extract_fraud_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment's raw verdict text lifted out of the fraud assessment."""
+    raw = tables.payment_rows(spark, tables_dir)
+    return raw.select(functions.fraud_verdict(F.col("avaliacao_fraude")).alias("fraud_flag"))
+
+
+def coerce_fraud_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every verdict text with its strict boolean reading."""
+    raw = tables.payment_rows(spark, tables_dir)
+    verdict = functions.fraud_verdict(F.col("avaliacao_fraude"))
+    return raw.select(verdict.alias("text"), functions.verdict_boolean_strict(verdict).alias("value"))
+
+
+def extract_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every creation time with its UTC calendar year."""
+    raw = tables.order_rows(spark, tables_dir)
+    ts = functions.wall_clock_utc(F.col("DATA_CRIACAO"))
+    return raw.select(ts.alias("order_date"), functions.utc_year(ts).alias("year"))
+
+
+def report_projection(spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR) -> DataFrame:
+    """The report's five columns over the joined pairs, before sorting."""
+    return report.report_pairs(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year)
+
+
+def report_published_names(spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR) -> DataFrame:
+    """The sorted report under the names it carries on disk."""
+    return refused_legitimate_report(spark, tables_dir, year).transform(report.publish_names)
+
+
+def sink_report_parquet(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the sorted report as Snappy Parquet and read it back."""
+    from paylens.sources import files
+
+    out_dir = out_dir or workspace.fresh_folder(spark, "report-parquet")
+    files.write_report_parquet(report_published_names(spark, tables_dir, year), out_dir)
+    return spark.read.schema(publish.PUBLISHED_SCHEMA).parquet(out_dir)
