@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
+from paylens.operators.skew import salted_join
 from paylens.functions import fraud_verdict, status_flag, utc_date, utc_hour, verdict_boolean, wall_clock_utc
 
 
@@ -86,7 +87,7 @@ def recovered_orders(payments: DataFrame) -> DataFrame:
     facts = payment_facts(payments).where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull())
     refused = facts.where("legit_refused").groupBy("order_id").agg(F.min("processed_at").alias("refused_at"))
     approved = facts.where("approved").groupBy("order_id", "processed_at").agg(F.count(F.lit(1)).alias("n"))
-    later = approved.join(refused, "order_id").where(F.col("processed_at") > F.col("refused_at"))
+    later = salted_join(approved, refused, "order_id").where(F.col("processed_at") > F.col("refused_at"))
     return later.groupBy("order_id", "refused_at").agg(F.min("processed_at").alias("approved_at")).select(
         "order_id",
         "refused_at",

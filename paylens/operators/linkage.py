@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens import schemas as S
 from paylens.functions import wall_clock_utc
+from paylens.operators.skew import salted_join
 from paylens.workspace import cut_lineage
 
 
@@ -27,7 +28,8 @@ def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     ``format_mismatch`` (equal after trimming and dropping leading zeros) or
     ``unknown``."""
     order_ids = orders.select(F.col(S.ORDER_ID).alias("k")).where(F.col("k").isNotNull()).distinct()
-    unmatched = payments.join(order_ids, payments[S.PAYMENT_ORDER_ID] == order_ids["k"], "left_anti")
+    keyed = payments.withColumn("k", F.col(S.PAYMENT_ORDER_ID))
+    unmatched = salted_join(keyed, order_ids, "k", "left_anti").drop("k")
     loose_ids = order_ids.select(loose_id(F.col("k")).alias("loose")).distinct().withColumn("hit", F.lit(True))
     marked = unmatched.withColumn("loose", loose_id(F.col(S.PAYMENT_ORDER_ID))).join(loose_ids, "loose", "left")
     reason = (

@@ -12,8 +12,9 @@ Plan shape: each side is scanned, projected and filtered in its own stage
 Parquet can use to skip row groups), the sides meet in one equi-join on the
 order id that Spark plans as a broadcast-hash join when the filtered orders
 are measured small and as a sort-merge join otherwise (adaptive execution
-splits a hot order id's partition across tasks), and a range-partitioned
-sort orders the result.
+splits large partitions across tasks); an order id holding a large share of
+the payments is salted over many tasks, and a range-partitioned sort orders
+the result.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from paylens import schemas as S
 from paylens.functions import utc_year, verdict_boolean_strict
 from paylens.operators.conform import conformed_orders, conformed_payments
+from paylens.operators.skew import salted_join
 
 DEFAULT_REPORT_YEAR = 2025
 
@@ -49,8 +51,9 @@ def refused_legitimate(payments: DataFrame) -> DataFrame:
 
 def pair_orders_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Inner equi-join on the raw order id: one row per matching pair, repeats
-    on either side multiplying, NULL ids matching nothing."""
-    return orders.join(payments, on=S.C_ORDER_ID, how="inner")
+    on either side multiplying, NULL ids matching nothing.  Payments are the
+    side whose order ids can be hot, so they are salted."""
+    return salted_join(payments, orders, S.C_ORDER_ID, "inner")
 
 
 def report_projection(pairs: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from paylens.functions import (
     wall_clock_utc,
 )
 from paylens.operators.attempts import payment_facts
+from paylens.operators.skew import salted_join
 from paylens.operators.versions import current_orders
 
 
@@ -267,7 +268,7 @@ def processing_delay_by_method(orders: DataFrame, payments: DataFrame) -> DataFr
     """Per raw payment method: payments with a delay after their order's
     earliest creation, mean and largest delay in seconds, and negative delays."""
     facts = payment_facts(payments).where(F.col("processed_at").isNotNull())
-    delays = facts.join(earliest_creation(orders), "order_id").select(
+    delays = salted_join(facts, earliest_creation(orders), "order_id").select(
         "payment_method",
         (F.unix_seconds(F.col("processed_at")) - F.unix_seconds(F.col("order_created"))).alias("delay"),
     )
@@ -282,7 +283,7 @@ def processing_delay_by_method(orders: DataFrame, payments: DataFrame) -> DataFr
 def payments_before_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment rows stamped before their order's earliest creation time."""
     facts = payment_facts(payments).where(F.col("processed_at").isNotNull())
-    early = facts.join(earliest_creation(orders), "order_id").where(F.col("processed_at") < F.col("order_created"))
+    early = salted_join(facts, earliest_creation(orders), "order_id").where(F.col("processed_at") < F.col("order_created"))
     return early.select(
         "order_id",
         "payment_method",
@@ -318,7 +319,7 @@ def amount_mismatch_payments(orders: DataFrame, payments: DataFrame) -> DataFram
         .when(~F.array_contains("order_totals", F.col("amount")), F.lit("different"))
     )
     return (
-        rows.join(totals, "order_id")
+        salted_join(rows, totals, "order_id")
         .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
         .select("order_id", S.PROCESSED_AT, "raw_amount", "amount", "order_totals", "issue")
