@@ -1,4 +1,4 @@
-"""Small raw feeds built in memory for the tests.
+"""Small raw feeds built in memory for the tests; all values are made up.
 
 Orders default to a 2025 order in SP; payments default to a refused payment
 judged legitimate.  Every value is text, as in the feeds."""
