@@ -17,6 +17,7 @@ from paylens import functions, tables, workspace
 from paylens.operators import approx, attempts, conform, linkage, quality, report, summaries, versions
 from paylens.plans import audit, incremental, landing, publish
 from paylens.models import classifiers, segments
+from paylens.sources import files
 from paylens.streaming import jobs as stream_jobs
 
 
@@ -337,10 +338,10 @@ def report_incremental_by_file(
     tables_dir: str,
     year: int = report.DEFAULT_REPORT_YEAR,
     out_dir: str | None = None,
-    max_files: int | None = 1000,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Bring the incremental report up to date, at most ``max_files``
-    payment files per run, and return its committed rows."""
+    """Bring the incremental report up to date (each run takes every pending
+    payment file, or at most ``max_files``) and return its committed rows."""
     out_dir = out_dir or workspace.fresh_folder(spark, "report-incremental")
     return incremental.run_until_current(
         spark, tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), out_dir, year, max_files
@@ -463,10 +464,9 @@ def payment_amount_outliers(spark: SparkSession, tables_dir: str, z: float = 4.0
 
 def scan_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table read through the generic declared-schema reader."""
-    from paylens.sources import files
-    from paylens.streaming.jobs import ORDER_ROWS_SCHEMA
-
-    return files.read_declared(spark, tables.table_path(tables_dir, tables.ORDER_ROWS), "parquet", ORDER_ROWS_SCHEMA)
+    return files.read_declared(
+        spark, tables.table_path(tables_dir, tables.ORDER_ROWS), "parquet", stream_jobs.ORDER_ROWS_SCHEMA
+    )
 
 
 def cast_money(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,8 +540,6 @@ def sink_report_parquet(
     spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the sorted report as Snappy Parquet and read it back."""
-    from paylens.sources import files
-
     out_dir = out_dir or workspace.fresh_folder(spark, "report-parquet")
     files.write_report_parquet(report_published_names(spark, tables_dir, year), out_dir)
     return spark.read.schema(publish.PUBLISHED_SCHEMA).parquet(out_dir)
