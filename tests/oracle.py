@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets of rows."""
+"""Comparing Spark results with DuckDB DuckDB SQL as multisets of rows."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "paylens" / "operators" / "sq
 FEED_TABLES = ["order_rows", "payment_rows", "order_csv_lines", "payment_json_lines"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
