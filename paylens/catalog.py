@@ -543,3 +543,8 @@ def sink_report_parquet(
     out_dir = out_dir or workspace.fresh_folder(spark, "report-parquet")
     files.write_report_parquet(report_published_names(spark, tables_dir, year), out_dir)
     return spark.read.schema(publish.PUBLISHED_SCHEMA).parquet(out_dir)
+
+
+def state_verdict_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of refused payments judged legitimate per state and month."""
+    return summaries.state_verdict_drift(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))

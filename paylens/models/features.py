@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens import schemas as S
 from paylens.functions import fraud_verdict, money, order_total, quantity, status_flag, utc_hour, verdict_boolean, wall_clock_utc
+from paylens.operators.attempts import attempt_positions, payment_facts
 from paylens.operators.quality import file_day
 from paylens.operators.versions import current_orders
 
@@ -22,6 +23,8 @@ NUMERIC_FEATURES = [
     "status_refused",
     "status_unknown",
     "quantity",
+    "attempt_no",
+    "order_attempts",
 ]
 
 
@@ -48,12 +51,24 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.lower(F.trim(F.col(S.PAYMENT_METHOD))).alias("method"),
         score_text.try_cast("double").alias("score_raw"),
         amount_text.try_cast("double").alias("amount_raw"),
+        wall_clock_utc(F.col(S.PROCESSED_AT)).alias("processed_ts"),
         utc_hour(wall_clock_utc(F.col(S.PROCESSED_AT))).cast("double").alias("hour_raw"),
         status_flag(F.col(S.STATUS)).alias("status"),
         verdict_boolean(fraud_verdict(a)).alias("fraud_label"),
         file_day(F.col(S.SOURCE_FILE)).alias("file_day"),
     )
+    positions = attempt_positions(payment_facts(payments)).select(
+        F.col("order_id").alias("pos_order"),
+        F.col("processed_at").alias("pos_time"),
+        F.col("attempt_no").cast("double").alias("attempt_raw"),
+        F.col("attempts_total").cast("double").alias("order_attempts_raw"),
+    )
     joined = base.join(cur, base[S.PAYMENT_ORDER_ID] == cur["order_key"], "left").drop("order_key")
+    joined = joined.join(
+        positions,
+        (joined[S.PAYMENT_ORDER_ID] == positions["pos_order"]) & joined["processed_ts"].eqNullSafe(positions["pos_time"]),
+        "left",
+    ).drop("pos_order", "pos_time")
     return joined.select(
         "*",
         F.coalesce("score_raw", F.lit(-1.0)).alias("score"),
@@ -65,6 +80,8 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.coalesce("hour_raw", F.lit(-1.0)).alias("hour"),
         F.coalesce(~F.col("status"), F.lit(False)).cast("double").alias("status_refused"),
         F.col("status").isNull().cast("double").alias("status_unknown"),
+        F.coalesce("attempt_raw", F.lit(0.0)).alias("attempt_no"),
+        F.coalesce("order_attempts_raw", F.lit(0.0)).alias("order_attempts"),
     ).select(
         "*",
         F.coalesce("ratio_raw", F.lit(-1.0)).alias("amount_ratio"),

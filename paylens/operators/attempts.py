@@ -96,14 +96,13 @@ def recovered_orders(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_attempt_sequence(payments: DataFrame) -> DataFrame:
-    """Every payment row with a set order id, numbered among its order's
-    attempts: ``attempt_no`` is 1 + the number of the order's rows processed
-    strictly earlier (equal times share a number, NULL time gives NULL) and
-    ``attempts_total`` counts the order's rows."""
-    facts = payment_facts(payments).where(F.col("order_id").isNotNull())
-    rows = facts.select("order_id", "processed_at", "payment_method", "status").withColumn(
-        "day", utc_date(F.col("processed_at"))
+def attempt_positions(facts: DataFrame) -> DataFrame:
+    """One row per (order id, processing time) of payment facts with a set
+    order id: ``attempt_no`` (1 + the order's rows at strictly earlier
+    times; NULL for a NULL time) and ``attempts_total`` (all the order's
+    rows)."""
+    rows = facts.where(F.col("order_id").isNotNull()).select(
+        "order_id", "processed_at", utc_date(F.col("processed_at")).alias("day")
     )
     per_time = rows.groupBy("order_id", "day", "processed_at").agg(F.count(F.lit(1)).alias("n"))
     in_day = Window.partitionBy("order_id", "day").orderBy("processed_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,8 +110,8 @@ def payment_attempt_sequence(payments: DataFrame) -> DataFrame:
     per_day = per_time.groupBy("order_id", "day").agg(F.sum("n").alias("day_n"))
     by_day = Window.partitionBy("order_id").orderBy(F.col("day").asc_nulls_first())
     per_day = per_day.select(
-        "order_id",
-        "day",
+        F.col("order_id").alias("d_order"),
+        F.col("day").alias("d_day"),
         F.coalesce(
             F.sum(F.when(F.col("day").isNotNull(), F.col("day_n"))).over(
                 by_day.rowsBetween(Window.unboundedPreceding, -1)
@@ -121,17 +120,27 @@ def payment_attempt_sequence(payments: DataFrame) -> DataFrame:
         ).alias("before_day"),
         F.sum("day_n").over(Window.partitionBy("order_id")).alias("attempts_total"),
     )
-    per_day = per_day.withColumnsRenamed({"order_id": "d_order", "day": "d_day"})
-    numbered = per_time.join(
+    joined = per_time.join(
         per_day, (per_time["order_id"] == per_day["d_order"]) & per_time["day"].eqNullSafe(per_day["d_day"])
-    ).select(
-        F.col("order_id").alias("k_order"),
-        F.col("processed_at").alias("k_time"),
+    )
+    return joined.select(
+        "order_id",
+        "processed_at",
         F.when(F.col("processed_at").isNotNull(), 1 + F.col("before_day") + F.col("before_in_day"))
         .cast("int")
         .alias("attempt_no"),
         "attempts_total",
     )
+
+
+def payment_attempt_sequence(payments: DataFrame) -> DataFrame:
+    """Every payment row with a set order id, numbered among its order's
+    attempts: ``attempt_no`` is 1 + the number of the order's rows processed
+    strictly earlier (equal times share a number, NULL time gives NULL) and
+    ``attempts_total`` counts the order's rows."""
+    facts = payment_facts(payments).where(F.col("order_id").isNotNull())
+    rows = facts.select("order_id", "processed_at", "payment_method", "status")
+    numbered = attempt_positions(facts).withColumnsRenamed({"order_id": "k_order", "processed_at": "k_time"})
     joined = rows.join(
         numbered,
         (rows["order_id"] == numbered["k_order"]) & rows["processed_at"].eqNullSafe(numbered["k_time"]),

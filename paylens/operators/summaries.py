@@ -324,3 +324,29 @@ def amount_mismatch_payments(orders: DataFrame, payments: DataFrame) -> DataFram
         .where(F.col("issue").isNotNull())
         .select("order_id", S.PROCESSED_AT, "raw_amount", "amount", "order_totals", "issue")
     )
+
+
+def state_verdict_drift(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per raw state and UTC month of payment processing, over all
+    order-payment pairs: refused pairs, those whose verdict reads false, and
+    the legitimate share, a signal of drift in the fraud assessment.
+
+    Payments are reduced to one row per (order id, month) and orders to one
+    row per (order id, state) before the join; pair counts are products."""
+    per_id_month = (
+        payment_facts(payments)
+        .where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull() & F.col("refused"))
+        .groupBy("order_id", utc_month(F.col("processed_at")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("r"), F.count_if("legit_refused").alias("l"))
+    )
+    order_side = (
+        orders.where(F.col(S.ORDER_ID).isNotNull())
+        .groupBy(F.col(S.ORDER_ID).alias("order_id"), F.col(S.STATE).alias("state"))
+        .agg(F.count(F.lit(1)).alias("o"))
+    )
+    return (
+        order_side.join(per_id_month, "order_id")
+        .groupBy("state", "month")
+        .agg(F.sum(F.col("o") * F.col("r")).alias("refused"), F.sum(F.col("o") * F.col("l")).alias("legit_refused"))
+        .withColumn("legit_share", F.col("legit_refused") / F.col("refused"))
+    )

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from feeds import orders, payments
@@ -100,14 +99,14 @@ def test_price_is_rounded_half_away_from_zero_before_multiplying(spark):
 
 def test_total_beyond_the_money_type_fails(spark):
     o = orders(spark, {"VALOR_UNITARIO": "9999999999.99", "QUANTIDADE": "2"})
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="order total"):
         report.refused_legitimate_report(o, payments(spark, {})).collect()
 
 
-@pytest.mark.parametrize("column,text", [("VALOR_UNITARIO", "1,50"), ("QUANTIDADE", "2.0")])
-def test_malformed_numbers_fail(spark, column, text):
+@pytest.mark.parametrize("column,text,what", [("VALOR_UNITARIO", "1,50", "decimal"), ("QUANTIDADE", "2.0", "int")])
+def test_malformed_numbers_fail(spark, column, text, what):
     o = orders(spark, {column: text})
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match=f"cannot read {what}"):
         report.refused_legitimate_report(o, payments(spark, {})).collect()
 
 
@@ -116,7 +115,7 @@ def test_malformed_numbers_fail(spark, column, text):
 )
 def test_malformed_creation_times_fail(spark, text):
     o = orders(spark, {"DATA_CRIACAO": text})
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="cannot read timestamp"):
         report.refused_legitimate_report(o, payments(spark, {})).collect()
 
 
@@ -147,7 +146,7 @@ def test_status_and_verdict_spellings(spark):
 @pytest.mark.parametrize("verdict", ["nao", ""])
 def test_unreadable_verdict_fails(spark, verdict):
     p = payments(spark, {"fraude": verdict})
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="fraud verdict"):
         report.refused_legitimate_report(orders(spark, {}), p).collect()
 
 
