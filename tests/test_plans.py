@@ -153,3 +153,37 @@ def test_stage_counts_are_kept_with_each_run(spark, small_dir, tmp_path):
     assert spark.read.parquet(audit_dir).count() == 14
     counts = {r.stage: r.rows for r in first.collect()}
     assert counts["report_rows"] == catalog.refused_legitimate_report(spark, small_dir).count()
+
+
+def test_report_job_over_landing_folders(spark, tmp_path):
+    import gzip
+
+    # Made-up landing files: one gzip and one plain CSV, one JSON Lines file.
+    orders_dir = tmp_path / "landing" / "orders" / "dt=2025-02-01"
+    orders_dir.mkdir(parents=True)
+    header = "ID_PEDIDO;PRODUTO;VALOR_UNITARIO;QUANTIDADE;DATA_CRIACAO;UF;ID_CLIENTE\n"
+    (orders_dir / "a.csv.gz").write_bytes(
+        gzip.compress((header + "1;mesa;10.00;3;2025-02-01T10:00:00;SP;7\n2;cadeira;3.335;3;2025-02-02T10:00:00;RJ;8\n").encode())
+    )
+    (orders_dir / "b.csv").write_text(header + "3;sofa;100.00;1;2024-12-31T23:59:59;MG;9\n4;lápis;1.00;1;2025-03-01T00:00:00;;9\n")
+    payments_dir = tmp_path / "landing" / "payments" / "dt=2025-02-03"
+    payments_dir.mkdir(parents=True)
+    lines = [
+        '{"avaliacao_fraude": {"fraude": "false", "score": "5"}, "forma_pagamento": "pix", "id_pedido": "1", "status": "false"}',
+        '{"avaliacao_fraude": {"fraude": false}, "forma_pagamento": "boleto", "id_pedido": "2", "status": " FALSE "}',
+        '{"avaliacao_fraude": {"fraude": "0"}, "forma_pagamento": "pix", "id_pedido": "3", "status": "false"}',
+        '{"avaliacao_fraude": {"fraude": "no"}, "forma_pagamento": "pix", "id_pedido": "4", "status": "false"}',
+        '{"avaliacao_fraude": {"fraude": "no"}, "forma_pagamento": "pix", "id_pedido": "4", "sta',
+    ]
+    (payments_dir / "p.json").write_text("\n".join(lines) + "\n")
+    out = str(tmp_path / "published")
+    first = publish.run_report_job(spark, str(tmp_path / "landing" / "orders"), str(tmp_path / "landing" / "payments"), out)
+    rows = first.collect()
+    again = publish.run_report_job(spark, str(tmp_path / "landing" / "orders"), str(tmp_path / "landing" / "payments"), out)
+    assert again.count() == len(rows) == 3
+    assert [(r.id_pedido, r.UF, str(r.valor_total)) for r in sorted(rows, key=lambda r: r.id_pedido)] == [
+        ("1", "SP", "30.00"), ("2", "RJ", "10.02"), ("4", None, "1.00"),
+    ]
+    parts = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    ordered = [r.UF for name in parts for r in spark.read.parquet(os.path.join(out, name)).collect()]
+    assert ordered == [None, "RJ", "SP"]
