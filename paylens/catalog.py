@@ -548,3 +548,8 @@ def sink_report_parquet(
 def state_verdict_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of refused payments judged legitimate per state and month."""
     return summaries.state_verdict_drift(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def payment_retry_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What happened to each order from its first refused payment on."""
+    return attempts.payment_retry_funnel(tables.payment_rows(spark, tables_dir))

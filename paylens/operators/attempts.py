@@ -261,3 +261,42 @@ def daily_payment_status_counts(payments: DataFrame) -> DataFrame:
             _n("legit_refused").alias("legit_refused"),
         )
     )
+
+
+def payment_retry_funnel(payments: DataFrame) -> DataFrame:
+    """Per order id with a refused dated attempt, what happened from its first
+    refusal on: ``first_refused_at``; ``attempts_after`` (dated attempts
+    strictly later); ``methods_tried`` (distinct non-NULL methods at or after
+    the first refusal); ``last_processed`` and ``final_status`` (the status
+    at the last attempt when all rows there agree, else NULL); and
+    ``seconds_to_last``.
+
+    Attempts are first reduced to one row per (order, time, method) and the
+    first refusal per order, joined with a salted join; the per-order result
+    is a second aggregation, so a hot order never meets one task whole."""
+    facts = payment_facts(payments).where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull())
+    first = facts.where("refused").groupBy("order_id").agg(F.min("processed_at").alias("first_refused_at"))
+    per_time = facts.groupBy("order_id", "processed_at", "payment_method").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("approved").alias("a"), F.count_if("refused").alias("r")
+    )
+    later = salted_join(per_time, first, "order_id").where(F.col("processed_at") >= F.col("first_refused_at"))
+    per_moment = later.groupBy("order_id", "first_refused_at", "processed_at").agg(
+        F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("r").alias("r")
+    )
+    methods = later.where(F.col("payment_method").isNotNull()).groupBy("order_id").agg(
+        F.count_distinct("payment_method").alias("methods_tried")
+    )
+    per_order = per_moment.groupBy("order_id", "first_refused_at").agg(
+        F.sum(F.when(F.col("processed_at") > F.col("first_refused_at"), F.col("n")).otherwise(0)).alias("attempts_after"),
+        F.max(F.struct("processed_at", "n", "a", "r")).alias("last"),
+    )
+    last = F.col("last")
+    return per_order.join(methods, "order_id", "left").select(
+        "order_id",
+        "first_refused_at",
+        F.col("attempts_after").cast("bigint").alias("attempts_after"),
+        F.coalesce(F.col("methods_tried"), F.lit(0)).cast("bigint").alias("methods_tried"),
+        last["processed_at"].alias("last_processed"),
+        F.when(last["a"] == last["n"], F.lit(True)).when(last["r"] == last["n"], F.lit(False)).alias("final_status"),
+        (F.unix_seconds(last["processed_at"]) - F.unix_seconds(F.col("first_refused_at"))).alias("seconds_to_last"),
+    )
