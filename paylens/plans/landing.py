@@ -46,7 +46,9 @@ def new_payments(existing: DataFrame, batch_lines: DataFrame) -> DataFrame:
     first = parsed.groupBy(_payment_key(parsed).alias("k")).agg(
         F.min(F.struct(S.SOURCE_FILE, S.LINE_NUMBER)).alias("first")
     )
-    held = existing.select(_payment_key(existing).alias("k"))
+    # Distinct first: copies of a payment combine within each task before the
+    # shuffle, so a large group of identical rows never meets one task whole.
+    held = existing.select(_payment_key(existing).alias("k")).distinct()
     fresh = first.join(held, "k", "left_anti")
     return fresh.select(*[F.col(f"k.{c}").alias(c) for c in S.PAYMENT_FEED_COLUMNS], F.col(f"first.{S.SOURCE_FILE}"))
 
