@@ -18,22 +18,16 @@ from pyspark.sql import functions as F
 
 from paylens import schemas as S
 from paylens.operators import report
+from paylens.workspace import path_exists
 
 ROWS = "rows"
 LEDGER = "ledger"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def committed_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(run_id, source_file)`` of every committed run."""
     path = f"{out_dir}/{LEDGER}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "run_id string, source_file string")
     return spark.read.schema("source_file string, run_id string").parquet(path)
 
@@ -78,7 +72,7 @@ def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
         "order_date timestamp, source_file string, run_id string"
     )
     path = f"{out_dir}/{ROWS}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("run_id")
     rows = spark.read.schema(schema).option("basePath", path).parquet(path)
     runs = committed_files(spark, out_dir).select("run_id").distinct()

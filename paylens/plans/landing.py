@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from paylens import schemas as S
 from paylens.operators import quality, versions
-from paylens.plans.incremental import _exists
 from paylens.sources.landing import parse_order_lines, parse_payment_lines
+from paylens.workspace import path_exists
 
 ORDERS_TABLE_SCHEMA = ", ".join(f"{c} string" for c in S.ORDER_FEED_COLUMNS + [S.SOURCE_FILE])
 PAYMENTS_TABLE_SCHEMA = (
@@ -57,7 +57,7 @@ def insert_payments_batch(spark: SparkSession, target: DataFrame, batch_lines: D
     """Append to ``inserts_dir`` the batch payments held neither by ``target``
     nor by earlier inserts, and return the merged table: ``target`` rows
     unchanged plus every inserted row."""
-    if _exists(spark, inserts_dir):
+    if path_exists(spark, inserts_dir):
         inserted = spark.read.schema(PAYMENTS_TABLE_SCHEMA).parquet(inserts_dir)
         existing = target.unionByName(inserted)
     else:
