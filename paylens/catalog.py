@@ -401,7 +401,8 @@ def streaming_report(
 def streaming_method_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly attempts and refusals per method over the payment stream."""
     out_dir = out_dir or workspace.fresh_folder(spark, "stream-method-windows")
-    return stream_jobs.streaming_method_window_counts(spark, tables.table_path(tables_dir, tables.PAYMENT_ROWS), out_dir)
+    payments = tables.table_path(tables_dir, tables.PAYMENT_ROWS)
+    return stream_jobs.streaming_method_window_counts(spark, payments, out_dir)
 
 
 def streaming_payment_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -439,7 +440,9 @@ def streaming_orders_latest(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def fraud_verdict_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud probability of newer payments from a model of older ones."""
-    return classifiers.fraud_verdict_classifier(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+    return classifiers.fraud_verdict_classifier(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir)
+    )
 
 
 def refusal_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,7 +487,8 @@ def cast_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every creation time text with its UTC instant."""
     raw = tables.order_rows(spark, tables_dir)
-    return raw.select(F.col("DATA_CRIACAO").alias("text"), functions.wall_clock_utc(F.col("DATA_CRIACAO")).alias("value"))
+    value = functions.wall_clock_utc(F.col("DATA_CRIACAO"))
+    return raw.select(F.col("DATA_CRIACAO").alias("text"), value.alias("value"))
 
 
 def order_total(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def fraud_verdict_classifier(orders: DataFrame, payments: DataFrame, train_befor
 REFUSAL_FEATURES = [c for c in NUMERIC_FEATURES if c not in ("status_refused", "status_unknown")] + ["verdict_fraud"]
 
 
-def refusal_probability_model(orders: DataFrame, payments: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
+def refusal_probability_model(
+    orders: DataFrame, payments: DataFrame, train_before: dt.date = TRAIN_BEFORE
+) -> DataFrame:
     """Chance that a payment attempt is refused, learned from attempts with a
     known outcome in earlier landing files and applied to every attempt of
     later files, with its actual outcome where known."""

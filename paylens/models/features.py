@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
-from paylens.functions import fraud_verdict, money, order_total, quantity, status_flag, utc_hour, verdict_boolean, wall_clock_utc
+from paylens.functions import (
+    fraud_verdict,
+    money,
+    order_total,
+    quantity,
+    status_flag,
+    utc_hour,
+    verdict_boolean,
+    wall_clock_utc,
+)
 from paylens.operators.attempts import attempt_positions, payment_facts
 from paylens.operators.quality import file_day
 from paylens.operators.versions import current_orders
@@ -37,7 +46,9 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
     flag) rather than being dropped."""
     a = F.col(S.FRAUD_ASSESSMENT)
     score_text = F.trim(a.getField(S.FRAUD_SCORE))
-    amount_text = F.regexp_replace(F.regexp_replace(F.col(S.PAYMENT_AMOUNT), r"^R\$\s*", ""), r"^(-?[0-9]+)\.([0-9]{3}),", "$1$2.")
+    # Amounts may carry a currency sign or Brazilian separators (1.234,56).
+    amount_text = F.regexp_replace(F.col(S.PAYMENT_AMOUNT), r"^R\$\s*", "")
+    amount_text = F.regexp_replace(amount_text, r"^(-?[0-9]+)\.([0-9]{3}),", "$1$2.")
     amount_text = F.regexp_replace(amount_text, ",", ".")
     cur = current_orders(orders).select(
         F.col(S.ORDER_ID).alias("order_key"),
@@ -66,7 +77,8 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
     joined = base.join(cur, base[S.PAYMENT_ORDER_ID] == cur["order_key"], "left").drop("order_key")
     joined = joined.join(
         positions,
-        (joined[S.PAYMENT_ORDER_ID] == positions["pos_order"]) & joined["processed_ts"].eqNullSafe(positions["pos_time"]),
+        (joined[S.PAYMENT_ORDER_ID] == positions["pos_order"])
+        & joined["processed_ts"].eqNullSafe(positions["pos_time"]),
         "left",
     ).drop("pos_order", "pos_time")
     return joined.select(

@@ -13,7 +13,15 @@ from paylens import schemas as S
 from paylens.operators.attempts import payment_facts
 from paylens.operators.summaries import customer_order_summary
 
-SEGMENT_FEATURES = ["log_orders", "log_value", "log_avg_value", "states", "attempts_per_order", "refusal_rate", "fraud_rate"]
+SEGMENT_FEATURES = [
+    "log_orders",
+    "log_value",
+    "log_avg_value",
+    "states",
+    "attempts_per_order",
+    "refusal_rate",
+    "fraud_rate",
+]
 
 
 def customer_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -89,6 +97,7 @@ def payment_amount_outliers(payments: DataFrame, z: float = 4.0) -> DataFrame:
     )
     joined = amounts.join(stats, amounts["payment_method"].eqNullSafe(stats["m"]))
     zscore = (F.col("amount").cast("double") - F.col("mean")) / F.col("sd")
-    return joined.where((F.col("sd") > 0) & (F.abs(F.col("amount").cast("double") - F.col("mean")) > F.lit(z) * F.col("sd"))).select(
+    far = F.abs(F.col("amount").cast("double") - F.col("mean")) > F.lit(z) * F.col("sd")
+    return joined.where((F.col("sd") > 0) & far).select(
         "order_id", "payment_method", "amount", zscore.alias("zscore")
     )

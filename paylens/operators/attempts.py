@@ -287,7 +287,9 @@ def payment_retry_funnel(payments: DataFrame) -> DataFrame:
         F.count_distinct("payment_method").alias("methods_tried")
     )
     per_order = per_moment.groupBy("order_id", "first_refused_at").agg(
-        F.sum(F.when(F.col("processed_at") > F.col("first_refused_at"), F.col("n")).otherwise(0)).alias("attempts_after"),
+        F.sum(F.when(F.col("processed_at") > F.col("first_refused_at"), F.col("n")).otherwise(0)).alias(
+            "attempts_after"
+        ),
         F.max(F.struct("processed_at", "n", "a", "r")).alias("last"),
     )
     last = F.col("last")

@@ -131,7 +131,9 @@ def refusal_summary_by_state_method(pairs: DataFrame) -> DataFrame:
 def refusal_monthly_trend(pairs: DataFrame) -> DataFrame:
     """Per UTC month of the order date: report pairs, distinct orders, value."""
     monthly = pairs.where(F.col(S.C_ORDER_DATE).isNotNull()).withColumn("month", utc_month(F.col(S.C_ORDER_DATE)))
-    per_order = monthly.groupBy("month", S.C_ORDER_ID).agg(F.count(F.lit(1)).alias("n"), F.sum(S.C_ORDER_TOTAL).alias("v"))
+    per_order = monthly.groupBy("month", S.C_ORDER_ID).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(S.C_ORDER_TOTAL).alias("v")
+    )
     return per_order.groupBy("month").agg(
         F.sum("n").alias("report_rows"),
         F.count(S.C_ORDER_ID).alias("distinct_orders"),
@@ -174,7 +176,10 @@ def top_customers_refused_by_state(pairs: DataFrame, k: int = 3, fan_out: int =
     per_customer = (
         pairs.where(F.col(S.CUSTOMER_ID).isNotNull())
         .groupBy(S.C_STATE, F.col(S.CUSTOMER_ID).alias("customer_id"))
-        .agg(_zero_sum(S.C_ORDER_TOTAL).cast(S.MONEY_SUM).alias("refused_value"), F.count(F.lit(1)).alias("report_rows"))
+        .agg(
+            _zero_sum(S.C_ORDER_TOTAL).cast(S.MONEY_SUM).alias("refused_value"),
+            F.count(F.lit(1)).alias("report_rows"),
+        )
     )
     order = [F.col("refused_value").desc(), F.col("report_rows").desc(), F.col("customer_id").asc()]
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(fan_out))
@@ -283,7 +288,8 @@ def processing_delay_by_method(orders: DataFrame, payments: DataFrame) -> DataFr
 def payments_before_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment rows stamped before their order's earliest creation time."""
     facts = payment_facts(payments).where(F.col("processed_at").isNotNull())
-    early = salted_join(facts, earliest_creation(orders), "order_id").where(F.col("processed_at") < F.col("order_created"))
+    paired = salted_join(facts, earliest_creation(orders), "order_id")
+    early = paired.where(F.col("processed_at") < F.col("order_created"))
     return early.select(
         "order_id",
         "payment_method",

@@ -31,7 +31,9 @@ STAGES = [
 def _as_stages(wide: DataFrame, names: list[str]) -> DataFrame:
     """One ``(stage, seq, rows)`` row per named count of a one-row aggregate."""
     entries = [
-        F.struct(F.lit(n).alias("stage"), F.lit(STAGES.index(n) + 1).alias("seq"), F.col(n).cast("bigint").alias("rows"))
+        F.struct(
+            F.lit(n).alias("stage"), F.lit(STAGES.index(n) + 1).alias("seq"), F.col(n).cast("bigint").alias("rows")
+        )
         for n in names
     ]
     return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.stage", "e.seq", "e.rows")

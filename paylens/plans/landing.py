@@ -53,7 +53,9 @@ def new_payments(existing: DataFrame, batch_lines: DataFrame) -> DataFrame:
     return fresh.select(*[F.col(f"k.{c}").alias(c) for c in S.PAYMENT_FEED_COLUMNS], F.col(f"first.{S.SOURCE_FILE}"))
 
 
-def insert_payments_batch(spark: SparkSession, target: DataFrame, batch_lines: DataFrame, inserts_dir: str) -> DataFrame:
+def insert_payments_batch(
+    spark: SparkSession, target: DataFrame, batch_lines: DataFrame, inserts_dir: str
+) -> DataFrame:
     """Append to ``inserts_dir`` the batch payments held neither by ``target``
     nor by earlier inserts, and return the merged table: ``target`` rows
     unchanged plus every inserted row."""
