@@ -18,6 +18,7 @@ from paylens.functions import (
 )
 from paylens.operators.attempts import attempt_positions, payment_facts
 from paylens.operators.quality import file_day
+from paylens.operators.skew import salted_join
 from paylens.operators.versions import current_orders
 
 NUMERIC_FEATURES = [
@@ -74,7 +75,7 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("attempt_no").cast("double").alias("attempt_raw"),
         F.col("attempts_total").cast("double").alias("order_attempts_raw"),
     )
-    joined = base.join(cur, base[S.PAYMENT_ORDER_ID] == cur["order_key"], "left").drop("order_key")
+    joined = salted_join(base, cur.withColumnRenamed("order_key", S.PAYMENT_ORDER_ID), S.PAYMENT_ORDER_ID, "left")
     joined = joined.join(
         positions,
         (joined[S.PAYMENT_ORDER_ID] == positions["pos_order"])

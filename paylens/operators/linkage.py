@@ -31,7 +31,7 @@ def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     keyed = payments.withColumn("k", F.col(S.PAYMENT_ORDER_ID))
     unmatched = salted_join(keyed, order_ids, "k", "left_anti").drop("k")
     loose_ids = order_ids.select(loose_id(F.col("k")).alias("loose")).distinct().withColumn("hit", F.lit(True))
-    marked = unmatched.withColumn("loose", loose_id(F.col(S.PAYMENT_ORDER_ID))).join(loose_ids, "loose", "left")
+    marked = salted_join(unmatched.withColumn("loose", loose_id(F.col(S.PAYMENT_ORDER_ID))), loose_ids, "loose", "left")
     reason = (
         F.when(F.col(S.PAYMENT_ORDER_ID).isNull(), F.lit("null_id"))
         .when(F.col("hit"), F.lit("format_mismatch"))
