@@ -8,7 +8,9 @@ enough to broadcast whatever the input size.  Rows of hot keys on the big
 side are spread over ``fanout`` salt values by their position in the input
 (so even a hot group made of identical copies splits evenly), and the small
 side's rows of those keys are repeated once per salt value.  Other keys keep
-salt 0 and join as usual.  The result equals the plain join for inner, left
+salt 0 and join as usual.  When the optimizer's size estimate proves the
+small side fits the broadcast threshold, it is broadcast instead and the big
+side is not shuffled at all.  The result equals the plain join for inner, left
 outer, left semi and left anti joins with the big side on the left.
 """
 
@@ -33,6 +35,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> D
     return counts.where(F.col("n") >= F.lit(min_share) * total).select(key)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``.  Without a row-count model it
+    is an upper bound: file sizes scaled by the columns read."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is proven small enough to broadcast under the session's
+    broadcast threshold (a negative threshold disables broadcasting)."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and estimated_bytes(df) <= threshold
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -47,6 +63,9 @@ def salted_join(
         raise ValueError(f"salted_join keeps the big side on the left; unsupported join type {how!r}")
     if big.isStreaming or small.isStreaming:
         return big.join(small, key, how)
+    if fits_broadcast(small):
+        # The big side is not shuffled at all, so its hot keys cost nothing.
+        return big.join(F.broadcast(small), key, how)
     hot = F.broadcast(hot_keys(big, key, min_share).withColumn(HOT, F.lit(True)))
     big_salted = big.join(hot, key, "left").withColumn(
         SALT,

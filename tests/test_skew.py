@@ -20,13 +20,24 @@ def skewed(spark):
     return big, small
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(skewed, how):
+def test_salted_join_equals_plain_join(spark, skewed, how, broadcast_limit, tmp_path):
     big, small = skewed
-    want = big.join(small, "id", how)
-    got = salted_join(big, small, "id", how, fanout=16, min_share=0.01)
-    assert sorted(got.columns) == sorted(want.columns)
-    assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+    # A Parquet copy gives the small side a size estimate the planner can check.
+    small.write.parquet(str(tmp_path / "small"))
+    small = spark.read.parquet(str(tmp_path / "small"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        want = big.join(small, "id", how)
+        got = salted_join(big, small, "id", how, fanout=16, min_share=0.01)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert ("_salt#" in plan) == (broadcast_limit == "-1")
+        assert sorted(got.columns) == sorted(want.columns)
+        assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_hot_keys_are_bounded_by_the_share(skewed):
