@@ -557,3 +557,8 @@ def state_verdict_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_retry_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What happened to each order from its first refused payment on."""
     return attempts.payment_retry_funnel(tables.payment_rows(spark, tables_dir))
+
+
+def method_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recovery after a first legitimate refusal, per payment method."""
+    return attempts.method_recovery_rate(tables.payment_rows(spark, tables_dir))

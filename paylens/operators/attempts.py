@@ -302,3 +302,30 @@ def payment_retry_funnel(payments: DataFrame) -> DataFrame:
         F.when(last["a"] == last["n"], F.lit(True)).when(last["r"] == last["n"], F.lit(False)).alias("final_status"),
         (F.unix_seconds(last["processed_at"]) - F.unix_seconds(F.col("first_refused_at"))).alias("seconds_to_last"),
     )
+
+
+def method_recovery_rate(payments: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per payment method of an order's first legitimate refusal (the smallest
+    method among attempts at that time, NULL last): orders, orders approved
+    strictly later, the recovery rate, and the median seconds to that
+    approval (Greenwald-Khanna summary, rank error about 1/``accuracy``)."""
+    facts = payment_facts(payments).where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull())
+    first = (
+        facts.where("legit_refused")
+        .groupBy("order_id")
+        .agg(F.min(F.struct("processed_at", F.col("payment_method").isNull(), "payment_method")).alias("f"))
+        .select("order_id", F.col("f.processed_at").alias("refused_at"), F.col("f.payment_method").alias("method"))
+    )
+    approved = facts.where("approved").groupBy("order_id", "processed_at").agg(F.count(F.lit(1)).alias("n"))
+    later = salted_join(approved, first, "order_id").where(F.col("processed_at") > F.col("refused_at"))
+    recovered = later.groupBy("order_id").agg(F.min("processed_at").alias("approved_at"))
+    per_order = first.join(recovered, "order_id", "left").select(
+        "method",
+        (F.unix_seconds(F.col("approved_at")) - F.unix_seconds(F.col("refused_at"))).alias("seconds"),
+    )
+    return per_order.groupBy(F.col("method").alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("seconds").alias("recovered"),
+        (F.count("seconds") / F.count(F.lit(1))).alias("recovery_rate"),
+        F.percentile_approx("seconds", 0.5, accuracy).alias("median_seconds_to_recover"),
+    )
