@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
+from paylens import workspace
 from paylens.models.features import NUMERIC_FEATURES, payment_features
 
 TRAIN_BEFORE = dt.date(2026, 1, 1)
@@ -30,20 +31,29 @@ def _pipeline(label: str, numeric: list[str]) -> Pipeline:
             OneHotEncoder(inputCols=["method_ix"], outputCols=["method_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=numeric + ["method_vec"], outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol=label, maxIter=30, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol=label, maxIter=20, regParam=0.001),
         ]
     )
 
 
-def _fit(pipeline: Pipeline, train: DataFrame):
-    """Fit with the training rows persisted once (memory, spilling to disk),
-    so the indexer, the scaler and every optimiser pass read them without
-    recomputing the feature joins; a lost executor recomputes its blocks."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+def _fit_and_score(pipeline: Pipeline, feats: DataFrame, train_where, label, score_where, columns) -> DataFrame:
+    """Fit on the training rows and score the scoring rows of ``feats``.
+
+    The features are persisted once (memory, spilling to disk), so the
+    indexer, the scaler, every optimiser pass and the scoring pass read them
+    without recomputing the feature joins.  The scores are written to a table
+    in the shared checkpoint folder and read back; the persisted features are
+    then released, and the result no longer depends on them."""
+    spark = feats.sparkSession
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline.fit(train)
+        model = pipeline.fit(feats.where(train_where).withColumn("label", label))
+        scored = model.transform(feats.where(score_where)).select(*columns)
+        out_dir = workspace.fresh_folder(spark, "model-scores")
+        scored.write.parquet(out_dir)
     finally:
-        train.unpersist()
+        feats.unpersist()
+    return spark.read.parquet(out_dir)
 
 
 def fraud_verdict_classifier(orders: DataFrame, payments: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
@@ -51,16 +61,18 @@ def fraud_verdict_classifier(orders: DataFrame, payments: DataFrame, train_befor
     ``train_before``, from a model trained on labelled earlier payments.
     The verdict itself is never a feature."""
     feats = payment_features(orders, payments)
-    train = feats.where((F.col("file_day") < F.lit(train_before)) & F.col("fraud_label").isNotNull()).withColumn(
-        "label", F.col("fraud_label").cast("double")
-    )
-    model = _fit(_pipeline("label", NUMERIC_FEATURES), train)
-    scored = model.transform(feats.where(F.col("file_day") >= F.lit(train_before)))
-    return scored.select(
-        S.SOURCE_FILE,
-        S.PAYMENT_ORDER_ID,
-        S.PROCESSED_AT,
-        vector_to_array("probability")[1].alias("fraud_probability"),
+    return _fit_and_score(
+        _pipeline("label", NUMERIC_FEATURES),
+        feats,
+        (F.col("file_day") < F.lit(train_before)) & F.col("fraud_label").isNotNull(),
+        F.col("fraud_label").cast("double"),
+        F.col("file_day") >= F.lit(train_before),
+        [
+            S.SOURCE_FILE,
+            S.PAYMENT_ORDER_ID,
+            S.PROCESSED_AT,
+            vector_to_array("probability")[1].alias("fraud_probability"),
+        ],
     )
 
 
@@ -76,16 +88,18 @@ def refusal_probability_model(
     feats = payment_features(orders, payments).withColumn(
         "verdict_fraud", F.coalesce(F.col("fraud_label"), F.lit(False)).cast("double")
     )
-    train = feats.where((F.col("file_day") < F.lit(train_before)) & F.col("status").isNotNull()).withColumn(
-        "label", (~F.col("status")).cast("double")
-    )
-    model = _fit(_pipeline("label", REFUSAL_FEATURES), train)
-    scored = model.transform(feats.where(F.col("file_day") >= F.lit(train_before)))
-    return scored.select(
-        S.SOURCE_FILE,
-        S.PAYMENT_ORDER_ID,
-        S.PROCESSED_AT,
-        "method",
-        vector_to_array("probability")[1].alias("refusal_probability"),
-        (~F.col("status")).alias("refused"),
+    return _fit_and_score(
+        _pipeline("label", REFUSAL_FEATURES),
+        feats,
+        (F.col("file_day") < F.lit(train_before)) & F.col("status").isNotNull(),
+        (~F.col("status")).cast("double"),
+        F.col("file_day") >= F.lit(train_before),
+        [
+            S.SOURCE_FILE,
+            S.PAYMENT_ORDER_ID,
+            S.PROCESSED_AT,
+            "method",
+            vector_to_array("probability")[1].alias("refusal_probability"),
+            (~F.col("status")).alias("refused"),
+        ],
     )

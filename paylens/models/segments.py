@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
+from paylens import workspace
 from paylens.operators.attempts import payment_facts
 from paylens.operators.summaries import customer_order_summary
 
@@ -64,20 +65,24 @@ def customer_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def customer_segments(orders: DataFrame, payments: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Customers clustered by k-means over standardised behaviour features;
-    ``segment`` is the cluster index and ``distance`` the distance to its
-    centre in standard units."""
+    ``segment`` is the cluster index.  The segments are written to a table in
+    the shared checkpoint folder and returned from there."""
     feats = customer_features(orders, payments).persist(StorageLevel.MEMORY_AND_DISK)
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
-        ]
-    ).fit(feats)
-    feats.unpersist()
-    return model.transform(feats).select(
-        "customer_id", "segment", "orders", "total_value", "attempts_per_order", "refusal_rate", "fraud_rate"
-    )
+    try:
+        model = Pipeline(
+            stages=[
+                VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
+                StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+                KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
+            ]
+        ).fit(feats)
+        out_dir = workspace.fresh_folder(feats.sparkSession, "customer-segments")
+        model.transform(feats).select(
+            "customer_id", "segment", "orders", "total_value", "attempts_per_order", "refusal_rate", "fraud_rate"
+        ).write.parquet(out_dir)
+    finally:
+        feats.unpersist()
+    return feats.sparkSession.read.parquet(out_dir)
 
 
 def payment_amount_outliers(payments: DataFrame, z: float = 4.0) -> DataFrame:
