@@ -562,3 +562,8 @@ def payment_retry_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def method_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recovery after a first legitimate refusal, per payment method."""
     return attempts.method_recovery_rate(tables.payment_rows(spark, tables_dir))
+
+
+def attempt_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive payment attempts per method pair."""
+    return attempts.attempt_gap_profile(tables.payment_rows(spark, tables_dir))

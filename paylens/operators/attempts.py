@@ -329,3 +329,32 @@ def method_recovery_rate(payments: DataFrame, accuracy: int = 10000) -> DataFram
         (F.count("seconds") / F.count(F.lit(1))).alias("recovery_rate"),
         F.percentile_approx("seconds", 0.5, accuracy).alias("median_seconds_to_recover"),
     )
+
+
+def attempt_gap_profile(payments: DataFrame) -> DataFrame:
+    """Time between consecutive attempts of an order, per (method, next
+    method) pair with NULL as a method of its own: pairs of a dated attempt
+    and each attempt at the order's next time, with their mean, smallest and
+    largest gap in seconds.  Attempts are counted per (order, time, method)
+    before pairing, so pairs are products of counts, never row pairs."""
+    facts = payment_facts(payments).where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull())
+    nexts = next_times(facts).where(F.col("next_ts").isNotNull())
+    from_counts = facts.groupBy("order_id", "processed_at", F.col("payment_method").alias("from_method")).agg(
+        F.count(F.lit(1)).alias("fa")
+    )
+    to_counts = facts.groupBy(
+        "order_id", F.col("processed_at").alias("next_ts"), F.col("payment_method").alias("to_method")
+    ).agg(F.count(F.lit(1)).alias("fb"))
+    pairs = from_counts.join(nexts, ["order_id", "processed_at"]).join(to_counts, ["order_id", "next_ts"])
+    weighted = pairs.select(
+        "from_method",
+        "to_method",
+        (F.col("fa") * F.col("fb")).alias("w"),
+        (F.unix_seconds(F.col("next_ts")) - F.unix_seconds(F.col("processed_at"))).alias("gap"),
+    )
+    return weighted.groupBy("from_method", "to_method").agg(
+        F.sum("w").alias("pairs"),
+        (F.sum(F.col("w") * F.col("gap")) / F.sum("w")).alias("avg_gap_seconds"),
+        F.min("gap").alias("min_gap_seconds"),
+        F.max("gap").alias("max_gap_seconds"),
+    )
