@@ -11,12 +11,12 @@ for its first 4, 5 and 6 letters."""
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -26,7 +26,7 @@ from paylens.llm.words import utf8
 STEM_LENGTHS = (4, 5, 6)
 HASH_BITS = 22
 FOLDS = 3
-MAX_TRAINING_DOCUMENTS = 10_000
+MAX_TRAINING_DOCUMENTS = 6_000
 SELECTED_STEMS = 600
 STEPS = 300
 PENALTY = 1e-3
@@ -51,25 +51,40 @@ class LinearModel:
     def probability(self, by_words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.bias + by_words + earlier @ self.earlier, -30, 30)))
 
-    def on_stems(self, rows: list[Counter], earlier: np.ndarray) -> np.ndarray:
-        by_words = np.array([sum(n * self.stems.get(stem, 0.0) for stem, n in row.items()) for row in rows])
-        return self.probability(by_words, earlier)
+
+@dataclass
+class StemCounts:
+    """Which stems (``stem``) rows (``row``) have, in how many words (``count``)."""
+
+    rows: int
+    row: np.ndarray
+    stem: np.ndarray
+    count: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> StemCounts:
+        """The chosen rows, numbered anew."""
+        inside, number = chosen[self.row], np.cumsum(chosen) - 1
+        return StemCounts(int(chosen.sum()), number[self.row[inside]], self.stem[inside], self.count[inside])
+
+    def weighed(self, weights: dict[int, float]) -> np.ndarray:
+        """The sum of a row's stem weights, for every row."""
+        of_stem = np.zeros(2**HASH_BITS)
+        of_stem[list(weights)] = list(weights.values())
+        return np.bincount(self.row, weights=self.count * of_stem[self.stem], minlength=self.rows)
 
 
-def fit(rows: list[Counter], label: np.ndarray, earlier: np.ndarray) -> LinearModel:
+def fit(known: StemCounts, label: np.ndarray, earlier: np.ndarray) -> LinearModel:
     """Logistic regression on the stems that tell the classes apart best."""
-    found = np.array([stem for row in rows for stem in row], np.int64)
-    of_row = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    with_stem = np.bincount(found, minlength=2**HASH_BITS)
-    positive = np.bincount(found, weights=label[of_row], minlength=2**HASH_BITS)
+    with_stem = np.bincount(known.stem, minlength=2**HASH_BITS)
+    positive = np.bincount(known.stem, weights=label[known.row], minlength=2**HASH_BITS)
     expected = with_stem * label.mean()
-    strength = (positive - expected) ** 2 / np.maximum(expected * (1 - with_stem / (len(rows) + 1)), 1e-9)
+    strength = (positive - expected) ** 2 / np.maximum(expected * (1 - with_stem / (known.rows + 1)), 1e-9)
     chosen = np.argsort(-np.where(with_stem > 2, strength, 0), kind="stable")[:SELECTED_STEMS]
-    column = {int(stem): at for at, stem in enumerate(chosen)}
-    x = np.zeros((len(rows), len(chosen) + earlier.shape[1]))
-    for at, row in enumerate(rows):
-        for stem in row.keys() & column.keys():
-            x[at, column[stem]] = row[stem]
+    column = np.full(2**HASH_BITS, -1)
+    column[chosen] = np.arange(len(chosen))
+    used = column[known.stem] >= 0
+    x = np.zeros((known.rows, len(chosen) + earlier.shape[1]))
+    x[known.row[used], column[known.stem[used]]] = known.count[used]
     x[:, len(chosen) :] = earlier
     scale = np.maximum(np.sqrt((x**2).mean(axis=0)), 1e-2)
     x /= scale
@@ -93,17 +108,19 @@ def fit(rows: list[Counter], label: np.ndarray, earlier: np.ndarray) -> LinearMo
     return LinearModel(bias, dict(zip(map(int, chosen), weights.tolist())), weights[len(chosen) :])
 
 
-def fit_chain(rows: list[Counter], labels: np.ndarray) -> list[LinearModel]:
+def fit_chain(known: StemCounts, labels: np.ndarray) -> list[LinearModel]:
     """A model for each column of ``labels``, in turn."""
-    models, earlier = [], np.zeros((len(rows), 0))
+    models, earlier = [], np.zeros((known.rows, 0))
     for category in range(labels.shape[1]):
         label = labels[:, category]
-        models.append(fit(rows, label, earlier))
-        unseen = np.zeros(len(rows))
-        for fold in range(FOLDS):
-            held = np.arange(len(rows)) % FOLDS == fold
-            model = fit([row for row, out in zip(rows, held) if not out], label[~held], earlier[~held])
-            unseen[held] = model.on_stems([row for row, out in zip(rows, held) if out], earlier[held])
+        models.append(fit(known, label, earlier))
+        unseen = np.zeros(known.rows)
+        if category + 1 < labels.shape[1]:
+            for fold in range(min(FOLDS, known.rows)):
+                held = np.arange(known.rows) % FOLDS == fold
+                if not held.all():
+                    model = fit(known.where(~held), label[~held], earlier[~held])
+                    unseen[held] = model.probability(known.where(held).weighed(model.stems), earlier[held])
         earlier = np.column_stack([earlier, unseen])
     return models
 
@@ -119,20 +136,25 @@ def train_chain(
     chosen = labels.select("doc_id", *categories).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
 
     def to_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.int32())
         for batch in batches:
             found = [[s for w in set(text.lower().split()) for s in stems(w)] for text in utf8(batch.column("text"))]
-            columns = [batch.column(c) for c in categories]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.int32()))], [*categories, "stems"])
+            counted = [np.unique(np.array(of, np.int32), return_counts=True) for of in found]
+            columns = [pa.array([of[part] for of in counted], kind) for part in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in categories), *columns], [*categories, "stems", "counts"]
+            )
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(*categories, "text")
     schema = ", ".join(f"{c} {labels.schema[c].dataType.simpleString()}" for c in categories)
-    sample = texts.mapInArrow(to_stems, f"{schema}, stems array<int>").toArrow()
+    sample = texts.mapInArrow(to_stems, f"{schema}, stems array<int>, counts array<int>").toArrow().combine_chunks()
     if not len(sample):
         return [LinearModel(-30.0, {}, np.zeros(n)) for n in range(len(categories))]
+    lists = sample.column("stems")
+    row = np.repeat(np.arange(len(sample), dtype=np.int32), np.asarray(pc.list_value_length(lists)))
+    stem, count = (np.asarray(pc.list_flatten(sample.column(c))) for c in ("stems", "counts"))
     known = np.column_stack([np.asarray(sample.column(c), float) for c in categories])
-    found = sample.column("stems").combine_chunks()
-    values, ends = np.asarray(found.values), np.asarray(found.offsets)
-    return fit_chain([Counter(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], known)
+    return fit_chain(StemCounts(len(sample), row, stem, count), known)
 
 
 class WordWeights(dict):
