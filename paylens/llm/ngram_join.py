@@ -10,9 +10,12 @@ text sizes, and a text near the edge of a band gets a sketch for both.
 
 Cells that many texts share, from boilerplate, are compared last, so a common
 passage brings no texts together that differ elsewhere.  Whatever shares a cell
-is checked with the whole sets.  Equal sets count as one text throughout.  Texts
-are compared with one other at first; only those that remain apart are compared
-with everything that they share a cell with."""
+is checked with the whole sets.  Equal sets count as one text throughout.
+
+Large groups aren't compared pair by pair.  First, every text is compared with
+the smallest in each of its cells.  Only texts that remain apart are then paired
+with each other, and only if the parity bits of their sketches leave it open
+whether they are similar."""
 
 from __future__ import annotations
 
@@ -36,6 +39,9 @@ WIDESPREAD_SHARE = 0.002
 WIDESPREAD_TEXTS = 8
 CACHED_WORDS = 400_000
 
+# The band is kept in the lowest bits of a cell's hash.
+BAND_BITS = 5
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,6 +84,20 @@ def most_different(size: int) -> int:
     return (100 - MIN_PERCENT) * (size + largest) // (100 + MIN_PERCENT)
 
 
+def bands(size: int) -> range:
+    """The bands that a text of ``size`` shingles and a similar one that is no
+    larger may share, told by the smaller one's size."""
+    return range((-(-MIN_PERCENT * size // 100)).bit_length() - 1, size.bit_length())
+
+
+def parity_bits(found: np.ndarray, band: int) -> np.ndarray:
+    """For each cell of the sketch whether it has an odd number of shingles."""
+    bits = band + CELLS_PER_SHINGLE.bit_length() - 1
+    bits = max(bits, SMALL_TEXT.bit_length() + 1)
+    counts = np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def compared_cells(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
     """Hashes of the sketch cells to compare, for each band that the text and a
     similar one may share.
@@ -89,9 +109,8 @@ def compared_cells(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
     common = np.zeros(size, bool)
     if len(widespread):
         common = widespread[np.minimum(np.searchsorted(widespread, found), len(widespread) - 1)] == found
-    smallest_partner = -(-MIN_PERCENT * size // 100)
     results = []
-    for band in range(smallest_partner.bit_length() - 1, size.bit_length()):
+    for band in bands(size):
         if 2**band < SMALL_TEXT:
             # A cell for every shingle: in small texts chance could leave too few filled.
             cells, shared = found, common
@@ -102,7 +121,8 @@ def compared_cells(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
             cells = np.bitwise_xor.reduceat(found, starts) + cell[starts] * MIX
             shared = np.logical_and.reduceat(common, starts)
         ranked = mixed(cells + np.uint64(band)) >> np.uint64(1) | shared.astype(np.uint64) << np.uint64(63)
-        results.append(np.sort(ranked)[: most_different(size) + 1])
+        compared = np.sort(ranked)[: most_different(size) + 1]
+        results.append(compared >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band))
     return np.concatenate(results)
 
 
@@ -148,35 +168,50 @@ def widespread_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def shared_cells(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """(cell, set_id, size) for every compared cell that different sets have."""
+    """(cell, set_id, hub) for every compared cell that different sets have; the
+    hub is the smallest of them."""
     known = documents.sparkSession.sparkContext.broadcast(widespread)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies within a task are sketched once.
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            ids, sizes, cells = [], [], []
+            ids, cells = [], []
             for text in utf8(batch.column("text")):
                 found = shingles(text, hashes)
                 set_id = xxhash.xxh3_64_intdigest(found.tobytes())
                 if len(found) and set_id not in seen:
                     seen.add(set_id)
                     ids.append(set_id)
-                    sizes.append(len(found))
                     cells.append(compared_cells(found, known.value))
             offsets = np.cumsum([0, *map(len, cells)])
             values = np.concatenate(cells or [np.zeros(0, np.uint64)]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.uint64()).view(pa.int64()), pa.array(sizes, pa.int32()), lists],
-                ["set_id", "size", "cells"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.uint64()).view(pa.int64()), lists], ["set_id", "cells"])
 
-    sketches = documents.select("text").mapInArrow(sketch, "set_id long, size int, cells array<long>")
-    cells = sketches.select(F.explode("cells").alias("cell"), "set_id", "size")
+    sketches = documents.select("text").mapInArrow(sketch, "set_id long, cells array<long>")
+    cells = sketches.select(F.explode("cells").alias("cell"), "set_id")
     same = Window.partitionBy("cell")
     ends = cells.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same))
-    return ends.where("least != most").select("cell", "set_id", "size", F.col("least").alias("hub")).distinct()
+    return ends.where("least != most").select("cell", "set_id", F.col("least").alias("hub")).distinct()
+
+
+def parity_sketches(texts: DataFrame) -> DataFrame:
+    """(set_id, band, size, bits) of every text in each of its bands."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = []
+            for set_id, text in zip(batch.column("set_id").to_pylist(), utf8(batch.column("text"))):
+                found = shingles(text, hashes)
+                rows += [(set_id, band, len(found), parity_bits(found, band)) for band in bands(len(found))]
+            kinds = {"set_id": pa.int64(), "band": pa.int64(), "size": pa.int64(), "bits": pa.list_(pa.int64())}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(kinds.values())], list(kinds)
+            )
+
+    return texts.mapInArrow(sketch, "set_id long, band long, size long, bits array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -210,23 +245,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])
     texts = stored(texts.select("set_id", "text"), "compared-texts")
 
-    first = cells.where("set_id != hub").groupBy(F.col("set_id").alias("b")).agg(F.min("hub").alias("a"))
+    first = cells.where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stored(similar(first, texts), "links")
     groups = stored(connected_components(links), "groups")
     group = F.coalesce("component", "set_id").alias("group")
-    apart = cells.join(groups, cells["set_id"] == groups["node"], "left").select("cell", "set_id", "size", group)
+    apart = cells.join(groups, cells["set_id"] == groups["node"], "left").where("set_id != hub").select("cell", "set_id", group)
     several = apart.groupBy("cell").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    apart = stored(apart.join(several.select("cell"), "cell"), "cells-apart")
-    sizes_fit = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_PERCENT
+    band = F.col("cell").bitwiseAND(2**BAND_BITS - 1)
+    apart = apart.join(several.select("cell"), "cell").withColumn("band", band)
+    apart = stored(apart.join(parity_sketches(texts), ["set_id", "band"]), "cells-apart")
+    differing = F.aggregate(
+        F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, n: sum_ + n
+    )
+    sizes = F.col("x.size") + F.col("y.size")
     rest = apart.alias("x").join(
         apart.alias("y"),
         (F.col("x.cell") == F.col("y.cell"))
         & (F.col("x.set_id") < F.col("y.set_id"))
         & (F.col("x.group") != F.col("y.group"))
-        & sizes_fit,
+        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_PERCENT)
+        & (differing * (100 + MIN_PERCENT) <= sizes * (100 - MIN_PERCENT)),
     )
     rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    links = links.union(similar(rest.join(first, ["a", "b"], "left_anti"), texts))
+    links = links.union(similar(rest, texts))
 
     groups = connected_components(links)
     grouped = sets.join(groups, sets["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
