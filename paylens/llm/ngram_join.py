@@ -36,8 +36,9 @@ MIN_PERCENT = 75
 CELLS_PER_SHINGLE = 4
 SMALL_TEXT = 64
 WIDESPREAD_SHARE = 0.002
-WIDESPREAD_TEXTS = 8
+WIDESPREAD_TEXTS = 3
 CACHED_WORDS = 400_000
+RECENT_SHINGLES = 3_000_000
 
 # The band is kept in the lowest bits of a cell's hash.
 BAND_BITS = 5
@@ -218,11 +219,22 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b), set_ids, whose sets are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, recent, held = WordHashes(), {}, 0
         for batch in batches:
             links = []
-            for one, other in zip(utf8(batch.column("one")), utf8(batch.column("other"))):
-                one, other = shingles(one, hashes), shingles(other, hashes)
+            texts = (batch.column(name).to_pylist() for name in ("a", "b"))
+            for ids in zip(*texts, utf8(batch.column("one")), utf8(batch.column("other"))):
+                # A text mostly has several pairs in a row.
+                sets = []
+                for set_id, text in zip(ids[:2], ids[2:]):
+                    found = recent.get(set_id)
+                    if found is None:
+                        if held > RECENT_SHINGLES:
+                            recent, held = {}, 0
+                        found = recent[set_id] = shingles(text, hashes)
+                        held += len(found)
+                    sets.append(found)
+                one, other = sets
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 links.append(100 * common >= MIN_PERCENT * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
@@ -266,7 +278,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_PERCENT)
         & (differing * (100 + MIN_PERCENT) <= sizes * (100 - MIN_PERCENT)),
     )
-    rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    rest = stored(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "pairs-apart")
     links = links.union(similar(rest, texts))
 
     groups = connected_components(links)
