@@ -144,7 +144,7 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     identifiers = values.join(labels, "label", "left").where(
         F.col("seed") | (F.col("trusted") & F.col("value").rlike("[0-9]"))
     )
-    span = F.struct("start", F.lit(KINDS.index("labelled")).alias("kind"), "end")
+    span = F.struct("start", F.lit(KINDS.index("secret")).alias("kind"), "end")
     found = identifiers.groupBy("row").agg(F.collect_list(span).alias("found"))
     # What has a format of its own keeps that kind alone.
     new = F.filter("found", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))

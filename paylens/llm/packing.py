@@ -28,7 +28,8 @@ from paylens.llm.words import utf8
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 8192
-NEIGHBOURS = 64
+NEIGHBOURS = 16
+TRIALS = 60
 CACHED_WORDS = 400_000
 
 
@@ -180,20 +181,24 @@ def best_exchange(giving: list[int], taking: list[int], space: int, lengths: lis
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int, neighbours: int = NEIGHBOURS) -> list[list[int]]:
     """Local search: the least filled bin gives tokens to bins at least as
     full, which raises the sum of squared fills, until it is empty or none of
-    its ``neighbours`` next fuller bins can gain from it."""
+    its ``neighbours`` next fuller bins can gain from it.  The search ends after
+    ``TRIALS`` compared pairs a bin at the latest; every state is a valid packing."""
     fills = [sum(lengths[i] for i in b) for b in bins]
     order = sorted((f, n) for n, f in enumerate(fills) if f < capacity)
-    settled = 0
-    while settled < len(order) - 1:
+    settled, trials = 0, TRIALS * len(bins)
+    while settled < len(order) - 1 and trials > 0:
         fill, source = order[settled]
         for at in range(settled + 1, min(len(order), settled + 1 + neighbours)):
             target_fill, target = order[at]
+            trials -= 1
             moved, given, returned = best_exchange(bins[source], bins[target], capacity - target_fill, lengths)
             if moved:
                 bins[source] = [i for i in bins[source] if i not in given] + returned
                 bins[target] = [i for i in bins[target] if i not in returned] + given
                 del order[at], order[settled]
                 changed = [(f, n) for f, n in ((fill - moved, source), (target_fill + moved, target)) if 0 < f < capacity]
+                # The change may help bins that were given up before.
+                settled = max(0, settled - neighbours)
                 order = order[:settled] + sorted(order[settled:] + changed)
                 break
         else:
