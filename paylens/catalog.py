@@ -142,7 +142,7 @@ def orders_without_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_id_collision_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers linked through shared order ids, by connected component."""
-    return linkage.collision_components(spark, tables.order_rows(spark, tables_dir))
+    return linkage.collision_components(tables.order_rows(spark, tables_dir))
 
 
 # --- payment attempts --------------------------------------------------------

@@ -23,6 +23,11 @@ from paylens.models.features import NUMERIC_FEATURES, payment_features
 
 TRAIN_BEFORE = dt.date(2026, 1, 1)
 
+# The optimiser stops when a pass improves its objective by less than TOLERANCE
+# (relative), at the latest after MAX_PASSES.
+TOLERANCE = 1e-6
+MAX_PASSES = 100
+
 
 def _pipeline(label: str, numeric: list[str]) -> Pipeline:
     return Pipeline(
@@ -31,7 +36,7 @@ def _pipeline(label: str, numeric: list[str]) -> Pipeline:
             OneHotEncoder(inputCols=["method_ix"], outputCols=["method_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=numeric + ["method_vec"], outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol=label, maxIter=20, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol=label, maxIter=MAX_PASSES, tol=TOLERANCE, regParam=0.001),
         ]
     )
 

@@ -34,7 +34,6 @@ NUMERIC_FEATURES = [
     "status_unknown",
     "quantity",
     "attempt_no",
-    "order_attempts",
 ]
 
 
@@ -73,7 +72,6 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("order_id").alias("pos_order"),
         F.col("processed_at").alias("pos_time"),
         F.col("attempt_no").cast("double").alias("attempt_raw"),
-        F.col("attempts_total").cast("double").alias("order_attempts_raw"),
     )
     joined = salted_join(base, cur.withColumnRenamed("order_key", S.PAYMENT_ORDER_ID), S.PAYMENT_ORDER_ID, "left")
     joined = joined.join(
@@ -94,7 +92,6 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.coalesce(~F.col("status"), F.lit(False)).cast("double").alias("status_refused"),
         F.col("status").isNull().cast("double").alias("status_unknown"),
         F.coalesce("attempt_raw", F.lit(0.0)).alias("attempt_no"),
-        F.coalesce("order_attempts_raw", F.lit(0.0)).alias("order_attempts"),
     ).select(
         "*",
         F.coalesce("ratio_raw", F.lit(-1.0)).alias("amount_ratio"),

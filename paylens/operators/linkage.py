@@ -9,11 +9,12 @@ one row per id, never one row per payment attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
 from paylens.functions import wall_clock_utc
+from paylens.operators.components import connected_components
 from paylens.operators.skew import salted_join
 from paylens.workspace import cut_lineage
 
@@ -55,16 +56,12 @@ def orders_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return per_order.join(paid, S.ORDER_ID, "left_anti")
 
 
-def collision_components(spark: SparkSession, orders: DataFrame, max_rounds: int = 64) -> DataFrame:
+def collision_components(orders: DataFrame) -> DataFrame:
     """Customers linked through order ids that occur with more than one
     customer, grouped into connected components.
 
     Each shared order id contributes a star (its smallest customer linked to
-    each other customer), never all pairs.  Components are found by
-    iterated minimum-label propagation: each round every customer takes the
-    smallest label among itself and its neighbours, until no label changes.
-    The lineage is cut by checkpoints to the session's checkpoint folder, so
-    a lost executor recomputes at most a few rounds."""
+    each other customer), never all pairs."""
     pairs = (
         orders.where(F.col(S.ORDER_ID).isNotNull() & F.col(S.CUSTOMER_ID).isNotNull())
         .select(S.ORDER_ID, S.CUSTOMER_ID)
@@ -77,24 +74,7 @@ def collision_components(spark: SparkSession, orders: DataFrame, max_rounds: int
     )
     star = pairs.join(shared.select(S.ORDER_ID, "hub"), S.ORDER_ID).where(F.col(S.CUSTOMER_ID) != F.col("hub"))
     edges = star.select(F.col("hub").alias("a"), F.col(S.CUSTOMER_ID).alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = cut_lineage(edges)
-
-    labels = edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        proposals = edges.join(labels, edges["b"] == labels["node"]).select(
-            edges["a"].alias("node"), labels["label"].alias("label")
-        )
-        updated = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    labels = cut_lineage(connected_components(edges).withColumnRenamed("component", "label"))
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     link_counts = (

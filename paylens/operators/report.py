@@ -7,9 +7,8 @@ nothing deduplicates, so two refused payments give two rows, each carrying
 the full order total.  The year is the order's, the total comes from the
 order, and ids match as raw text.
 
-Plan shape: each side is scanned, projected and filtered in its own stage
-(the year test on the orders side also becomes a text-prefix predicate that
-Parquet can use to skip row groups), the sides meet in one equi-join on the
+Plan shape: each side is scanned, projected and filtered in its own stage, the
+sides meet in one equi-join on the
 order id that Spark plans as a broadcast-hash join when the filtered orders
 are measured small and as a sort-merge join otherwise (adaptive execution
 splits large partitions across tasks); an order id holding a large share of
@@ -76,12 +75,9 @@ def publish_names(report: DataFrame) -> DataFrame:
 
 
 def year_orders(raw_orders: DataFrame, year: int = DEFAULT_REPORT_YEAR, *extra: str) -> DataFrame:
-    """Conformed orders of the report year, read from the raw feed.
-
-    Wall-clock text read as UTC starts with its own UTC year, so the text
-    prefix is an exact pre-filter that the Parquet reader can push down."""
-    prefiltered = raw_orders.where(F.col(S.CREATED_AT).startswith(f"{year:04d}-"))
-    return in_report_year(conformed_orders(prefiltered, *extra), year)
+    """Conformed orders of the report year, read from the raw feed.  Every
+    creation time is parsed, so a malformed one fails the job."""
+    return in_report_year(conformed_orders(raw_orders, *extra), year)
 
 
 def qualifying_payments(raw_payments: DataFrame, *extra: str) -> DataFrame:

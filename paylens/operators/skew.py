@@ -8,9 +8,8 @@ enough to broadcast whatever the input size.  Rows of hot keys on the big
 side are spread over ``fanout`` salt values by their position in the input
 (so even a hot group made of identical copies splits evenly), and the small
 side's rows of those keys are repeated once per salt value.  Other keys keep
-salt 0 and join as usual.  When the optimizer's size estimate proves the
-small side fits the broadcast threshold, it is broadcast instead and the big
-side is not shuffled at all.  The result equals the plain join for inner, left
+salt 0 and join as usual.  Rows without a key match nothing and are spread too.
+Where Spark expects to broadcast the small side, the join stays plain.  The result equals the plain join for inner, left
 outer, left semi and left anti joins with the big side on the left.
 """
 
@@ -30,21 +29,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> D
     """Keys holding at least ``min_share`` of the rows of ``df`` (at most
     ``1 / min_share`` keys).  Counting combines partial counts per task
     before the shuffle."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(min_share) * total).select(key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("n") >= F.lit(min_share) * total)).select(key)
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``.  Without a row-count model it
-    is an upper bound: file sizes scaled by the columns read."""
+    """The optimizer's size estimate of ``df``, from file sizes and the columns read."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size if isinstance(size, int) else int(size.toString())
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is proven small enough to broadcast under the session's
-    broadcast threshold (a negative threshold disables broadcasting)."""
+    """Whether Spark would broadcast ``df`` by its estimate and the session's
+    threshold (a negative threshold disables broadcasting)."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return threshold >= 0 and estimated_bytes(df) <= threshold
 
@@ -64,12 +62,12 @@ def salted_join(
     if big.isStreaming or small.isStreaming:
         return big.join(small, key, how)
     if fits_broadcast(small):
-        # The big side is not shuffled at all, so its hot keys cost nothing.
-        return big.join(F.broadcast(small), key, how)
+        # Spark need not shuffle the big side, so its hot keys cost nothing.
+        return big.join(small, key, how)
     hot = F.broadcast(hot_keys(big, key, min_share).withColumn(HOT, F.lit(True)))
     big_salted = big.join(hot, key, "left").withColumn(
         SALT,
-        F.when(F.col(HOT), F.pmod(F.monotonically_increasing_id(), F.lit(fanout))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col(HOT) | F.col(key).isNull(), F.pmod(F.monotonically_increasing_id(), F.lit(fanout))).otherwise(F.lit(0)).cast("int"),
     ).drop(HOT)
     replicas = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))
     small_salted = small.join(hot, key, "left").withColumn(SALT, F.explode(replicas)).drop(HOT)

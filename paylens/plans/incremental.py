@@ -75,8 +75,10 @@ def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("run_id")
     rows = spark.read.schema(schema).option("basePath", path).parquet(path)
-    runs = committed_files(spark, out_dir).select("run_id").distinct()
-    return rows.join(runs, "run_id", "left_semi").drop("run_id")
+    # Part of a run's ledger may be all that was written before it stopped: its
+    # other files are then done by a later run, and only those rows count.
+    done = committed_files(spark, out_dir).select("run_id", S.SOURCE_FILE).distinct()
+    return rows.join(done, ["run_id", S.SOURCE_FILE], "left_semi").select(*rows.columns).drop("run_id")
 
 
 def run_until_current(

@@ -11,24 +11,24 @@ from paylens import schemas as S
 
 ORDER_DEFAULTS = {
     S.ORDER_ID: "1",
-    S.PRODUCT: "notebook",
-    S.UNIT_PRICE: "50.00",
-    S.QUANTITY: "2",
-    S.CREATED_AT: "2025-01-09T10:00:00",
+    S.PRODUCT: "luminária de mesa azul",
+    S.UNIT_PRICE: "12.50",
+    S.QUANTITY: "8",
+    S.CREATED_AT: "2025-08-21T16:42:07",
     S.STATE: "SP",
-    S.CUSTOMER_ID: "123",
-    S.SOURCE_FILE: "landing/orders/dt=2025-01-09/part-0.csv.gz",
+    S.CUSTOMER_ID: "70415",
+    S.SOURCE_FILE: "landing/orders/dt=2025-08-21/part-0.csv.gz",
 }
 
 PAYMENT_DEFAULTS = {
     "fraude": "false",
-    "score": "10",
-    S.PROCESSED_AT: "2025-01-10T12:00:00",
+    "score": "34",
+    S.PROCESSED_AT: "2025-08-22T07:15:33",
     S.PAYMENT_METHOD: "credit_card",
     S.PAYMENT_ORDER_ID: "1",
     S.STATUS: "false",
     S.PAYMENT_AMOUNT: "100.00",
-    S.SOURCE_FILE: "landing/payments/dt=2025-01-10/part-0.json",
+    S.SOURCE_FILE: "landing/payments/dt=2025-08-22/part-0.json",
 }
 
 ORDERS_SCHEMA = ", ".join(f"{c} string" for c in S.ORDER_FEED_COLUMNS + [S.SOURCE_FILE])

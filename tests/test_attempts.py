@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from feeds import orders, payments
 from paylens import catalog, tables
 from paylens.operators import attempts, linkage
+from paylens.operators.components import connected_components
 
 
 def _made_up_attempts(spark):
@@ -98,5 +99,11 @@ def test_collision_components_on_a_chain(spark):
         {"ID_PEDIDO": "c", "ID_CLIENTE": "c3"}, {"ID_PEDIDO": "c", "ID_CLIENTE": "c4"},
         {"ID_PEDIDO": "d", "ID_CLIENTE": "c9"}, {"ID_PEDIDO": None, "ID_CLIENTE": "c9"},
     )
-    got = sorted(tuple(r) for r in linkage.collision_components(spark, o).collect())
+    got = sorted(tuple(r) for r in linkage.collision_components(o).collect())
     assert got == [("c1", "c1", 4, 3), ("c2", "c1", 4, 3), ("c3", "c1", 4, 3), ("c4", "c1", 4, 3)]
+
+
+def test_long_chains_fold_into_one_component(spark):
+    edges = spark.range(400).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(edges).groupBy("component").count().collect()
+    assert [tuple(r) for r in found] == [(0, 401)]

@@ -16,50 +16,31 @@ def ids(df):
     return [r.order_id for r in df.collect()]
 
 
-def test_only_refused_legitimate_payments_survive(spark):
-    o = orders(spark, {"ID_PEDIDO": "1"}, {"ID_PEDIDO": "2"}, {"ID_PEDIDO": "3"})
-    p = payments(
-        spark,
-        {"id_pedido": "1", "status": "false", "fraude": "false"},
-        {"id_pedido": "2", "status": "false", "fraude": "true"},
-        {"id_pedido": "3", "status": "true", "fraude": "false"},
-    )
-    assert ids(report.refused_legitimate_report(o, p)) == ["1"]
-
-
-def test_only_orders_of_the_report_year_survive(spark):
-    o = orders(
-        spark,
-        {"ID_PEDIDO": "1", "DATA_CRIACAO": "2024-12-31T23:59:59"},
-        {"ID_PEDIDO": "2", "DATA_CRIACAO": "2025-06-10T09:00:00"},
-        {"ID_PEDIDO": "3", "DATA_CRIACAO": "2026-01-01T00:00:00"},
-    )
-    p = payments(spark, {"id_pedido": "1"}, {"id_pedido": "2"}, {"id_pedido": "3"})
-    assert ids(report.refused_legitimate_report(o, p)) == ["2"]
+def test_a_payment_counts_if_refused_and_judged_legitimate(spark):
+    verdicts = {"71": ("false", "no"), "72": (" FALSE ", "0"), "73": ("false", "yes"), "74": ("true", "no"), "75": ("0", "no")}
+    o = orders(spark, *[{"ID_PEDIDO": i} for i in verdicts])
+    p = payments(spark, *[{"id_pedido": i, "status": s, "fraude": f} for i, (s, f) in verdicts.items()])
+    assert sorted(ids(report.refused_legitimate_report(o, p))) == ["71", "72"]
 
 
-def test_both_edges_of_the_year_count_and_rows_sort_by_state(spark):
-    o = orders(
-        spark,
-        {"ID_PEDIDO": "1", "DATA_CRIACAO": "2025-01-01T00:00:00", "UF": "SP"},
-        {"ID_PEDIDO": "2", "DATA_CRIACAO": "2025-12-31T23:59:59", "UF": "RJ"},
-        {"ID_PEDIDO": "3", "DATA_CRIACAO": "2024-12-31T23:59:59", "UF": "SP"},
-        {"ID_PEDIDO": "4", "DATA_CRIACAO": "2026-01-01T00:00:00", "UF": "RJ"},
-    )
-    p = payments(spark, *[{"id_pedido": str(i)} for i in range(1, 5)])
-    assert ids(report.refused_legitimate_report(o, p)) == ["2", "1"]
+def test_the_year_runs_from_its_first_to_its_last_second(spark):
+    times = ["2023-12-31T23:59:59", "2024-01-01T00:00:00", "2024-02-29T13:05:00", "2024-12-31T23:59:59", "2025-01-01T00:00:00"]
+    o = orders(spark, *[{"ID_PEDIDO": f"{n}", "DATA_CRIACAO": t, "UF": "ZYXWV"[n]} for n, t in enumerate(times)])
+    p = payments(spark, *[{"id_pedido": f"{n}"} for n in range(len(times))])
+    assert ids(report.refused_legitimate_report(o, p, 2024)) == ["3", "2", "1"]
 
 
-def test_total_is_price_times_quantity(spark):
-    o = orders(spark, {"VALOR_UNITARIO": "10.00", "QUANTIDADE": "3"})
-    rows = report.refused_legitimate_report(o, payments(spark, {})).collect()
-    assert rows[0].order_total == Decimal("30.00")
+@pytest.mark.parametrize("text", ["09/01/2025 10:00", " 2025-01-09T10:00:00"])
+def test_a_malformed_creation_time_fails_the_report(spark, text):
+    o = orders(spark, {"DATA_CRIACAO": text})
+    with pytest.raises(Exception, match="(?i)time|date|parse"):
+        report.refused_legitimate_report(o, payments(spark, {})).collect()
 
 
-def test_total_comes_from_the_order_not_the_payment(spark):
-    o = orders(spark, {"VALOR_UNITARIO": "3.33", "QUANTIDADE": "3"})
-    p = payments(spark, {"valor_pagamento": "10.01"})
-    assert report.refused_legitimate_report(o, p).collect()[0].order_total == Decimal("9.99")
+def test_the_total_is_the_orders_own(spark):
+    o = orders(spark, {"VALOR_UNITARIO": "7.45", "QUANTIDADE": "6"})
+    p = payments(spark, {"valor_pagamento": "12.99"})
+    assert report.refused_legitimate_report(o, p).collect()[0].order_total == Decimal("44.70")
 
 
 def test_columns_and_their_order(spark):
@@ -123,7 +104,7 @@ def test_null_price_and_negative_quantity_keep_their_rows(spark):
     o = orders(spark, {"ID_PEDIDO": "1", "VALOR_UNITARIO": None}, {"ID_PEDIDO": "2", "QUANTIDADE": "-2"})
     p = payments(spark, {"id_pedido": "1"}, {"id_pedido": "2"})
     totals = {r.order_id: r.order_total for r in report.refused_legitimate_report(o, p).collect()}
-    assert totals == {"1": None, "2": Decimal("-100.00")}
+    assert totals == {"1": None, "2": Decimal("-25.00")}
 
 
 def test_status_and_verdict_spellings(spark):
@@ -184,8 +165,8 @@ def test_order_summary_collapses_report_rows(spark):
             order_id="1",
             report_rows=4,
             versions=2,
-            max_order_total=Decimal("150.00"),
-            first_order_date=dt.datetime(2025, 1, 9, 10, 0),
+            max_order_total=Decimal("100.00"),
+            first_order_date=dt.datetime(2025, 8, 21, 16, 42, 7),
         )
     ]
 
@@ -195,9 +176,8 @@ def test_published_names(spark):
     assert df.columns == ["id_pedido", "UF", "forma_pagamento", "valor_total", "data_pedido"]
 
 
-def test_year_filter_reaches_the_parquet_scan(spark, small_dir):
+def test_the_report_runs_without_python_workers(spark, small_dir):
     from paylens import catalog
 
     plan = catalog.refused_legitimate_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(DATA_CRIACAO,2025-)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

@@ -48,12 +48,17 @@ def test_hot_keys_are_bounded_by_the_share(skewed):
 
 def test_hot_key_rows_spread_over_salts(spark, skewed):
     big, small = skewed
-    from paylens.operators import skew
-
-    hot = F.broadcast(skew.hot_keys(big, "id", 0.01).withColumn("_hot", F.lit(True)))
-    salted = big.join(hot, "id", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(16))).otherwise(0)
-    )
-    per_salt = {r._salt: r["count"] for r in salted.where("id = 'hot'").groupBy("_salt").count().collect()}
-    assert len(per_salt) == 16
-    assert max(per_salt.values()) <= 2 * 3000 / 16
+    # Made-up rows: most have no key.
+    no_key = spark.range(4000).selectExpr("cast(null as string) as id", "'none' as payload")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = salted_join(big.union(no_key), small, "id", "left", fanout=64, min_share=0.01)
+        for key in ("id = 'hot'", "id is null"):
+            sizes = [r["count"] for r in joined.where(key).groupBy(F.spark_partition_id()).count().collect()]
+            assert len(sizes) >= 5 and max(sizes) <= sum(sizes) / 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
