@@ -13,9 +13,9 @@ passage brings no texts together that differ elsewhere.  Whatever shares a cell
 is checked with the whole sets.  Equal sets count as one text throughout.
 
 Large groups aren't compared pair by pair.  First, every text is compared with
-the smallest in each of its cells.  Only texts that remain apart are then paired
-with each other, and only if the parity bits of their sketches leave it open
-whether they are similar."""
+a few hubs in each of its cells.  Only texts that remain apart are then paired
+with each other.  Either way, whole sets are compared only if the parity bits of
+the sketches leave it open whether they are similar."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.storage import stored
@@ -39,6 +39,8 @@ WIDESPREAD_SHARE = 0.002
 WIDESPREAD_TEXTS = 3
 CACHED_WORDS = 400_000
 RECENT_SHINGLES = 3_000_000
+HUBS = 4
+CELLS_BEFORE = 8
 
 # The band is kept in the lowest bits of a cell's hash.
 BAND_BITS = 5
@@ -169,8 +171,7 @@ def widespread_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def shared_cells(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """(cell, set_id, hub) for every compared cell that different sets have; the
-    hub is the smallest of them."""
+    """(cell, set_id, band) for every compared cell that different sets have."""
     known = documents.sparkSession.sparkContext.broadcast(widespread)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +195,8 @@ def shared_cells(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
     cells = sketches.select(F.explode("cells").alias("cell"), "set_id")
     same = Window.partitionBy("cell")
     ends = cells.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same))
-    return ends.where("least != most").select("cell", "set_id", F.col("least").alias("hub")).distinct()
+    band = F.col("cell").bitwiseAND(2**BAND_BITS - 1).alias("band")
+    return ends.where("least != most").select("cell", "set_id", band).distinct()
 
 
 def parity_sketches(texts: DataFrame) -> DataFrame:
@@ -215,6 +217,56 @@ def parity_sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sketch, "set_id long, band long, size long, bits array<long>")
 
 
+def maybe_similar() -> Column:
+    """Whether the sketches of rows x and y leave it open that the texts are
+    similar enough."""
+    differing = F.aggregate(
+        F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    sizes = F.col("x.size") + F.col("y.size")
+    alike = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_PERCENT
+    return alike & (differing * (100 + MIN_PERCENT) <= sizes * (100 - MIN_PERCENT))
+
+
+def pairs_with_hubs(cells: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every text and the hubs of its cells that may be similar.
+
+    A cell's hubs are the first of its texts in ``HUBS`` different orders."""
+    orders = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id"))["set_id"] for turn in range(HUBS)]
+    hubs = cells.groupBy("cell").agg(F.array_distinct(F.array(*orders)).alias("hubs"))
+    met = cells.join(hubs, "cell").select("set_id", "band", F.explode("hubs").alias("hub")).where("set_id != hub")
+    pairs = met.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"), "band").distinct()
+    one = pairs.alias("p").join(sketches.alias("x"), (F.col("p.a") == F.col("x.set_id")) & (F.col("p.band") == F.col("x.band")))
+    both = one.join(
+        sketches.alias("y"),
+        (F.col("p.b") == F.col("y.set_id")) & (F.col("p.band") == F.col("y.band")) & maybe_similar(),
+    )
+    return both.select("a", "b").distinct()
+
+
+def pairs_apart(cells: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in different ``groups`` that share a cell and may be
+    similar.
+
+    Similar texts share many cells.  A pair is left out at a cell if the texts
+    share one of the few before it too, so it is always made at their first."""
+    group = F.coalesce("component", "set_id").alias("group")
+    apart = cells.join(groups, cells["set_id"] == groups["node"], "left").select("cell", "set_id", "band", group)
+    several = apart.groupBy("cell").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    before = Window.partitionBy("set_id", "band").orderBy("cell").rowsBetween(-CELLS_BEFORE, -1)
+    apart = apart.join(several.select("cell"), "cell").withColumn("before", F.collect_list("cell").over(before))
+    apart = stored(apart.join(sketches, ["set_id", "band"]), "cells-apart")
+    pairs = apart.alias("x").join(
+        apart.alias("y"),
+        (F.col("x.cell") == F.col("y.cell"))
+        & (F.col("x.set_id") < F.col("y.set_id"))
+        & (F.col("x.group") != F.col("y.group"))
+        & maybe_similar()
+        & ~F.arrays_overlap("x.before", "y.before"),
+    )
+    return pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+
+
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b), set_ids, whose sets are similar enough."""
 
@@ -257,29 +309,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])
     texts = stored(texts.select("set_id", "text"), "compared-texts")
 
-    first = cells.where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(similar(first, texts), "links")
+    sketches = stored(parity_sketches(texts), "parity-sketches")
+
+    links = stored(similar(stored(pairs_with_hubs(cells, sketches), "hub-pairs"), texts), "links")
     groups = stored(connected_components(links), "groups")
-    group = F.coalesce("component", "set_id").alias("group")
-    apart = cells.join(groups, cells["set_id"] == groups["node"], "left").where("set_id != hub").select("cell", "set_id", group)
-    several = apart.groupBy("cell").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    band = F.col("cell").bitwiseAND(2**BAND_BITS - 1)
-    apart = apart.join(several.select("cell"), "cell").withColumn("band", band)
-    apart = stored(apart.join(parity_sketches(texts), ["set_id", "band"]), "cells-apart")
-    differing = F.aggregate(
-        F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, n: sum_ + n
-    )
-    sizes = F.col("x.size") + F.col("y.size")
-    rest = apart.alias("x").join(
-        apart.alias("y"),
-        (F.col("x.cell") == F.col("y.cell"))
-        & (F.col("x.set_id") < F.col("y.set_id"))
-        & (F.col("x.group") != F.col("y.group"))
-        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_PERCENT)
-        & (differing * (100 + MIN_PERCENT) <= sizes * (100 - MIN_PERCENT)),
-    )
-    rest = stored(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "pairs-apart")
-    links = links.union(similar(rest, texts))
+    links = links.union(similar(stored(pairs_apart(cells, groups, sketches), "pairs-apart"), texts))
 
     groups = connected_components(links)
     grouped = sets.join(groups, sets["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
