@@ -60,12 +60,16 @@ def report_projection(pairs: DataFrame) -> DataFrame:
     return pairs.select(*S.REPORT_COLUMNS)
 
 
-def sort_report(report: DataFrame) -> DataFrame:
-    """Ascending by state, payment method and order date, NULLs first."""
+def sort_report(report: DataFrame, *ties: str) -> DataFrame:
+    """Ascending by state, payment method and order date, NULLs first.
+
+    Rows that tie may come in any order.  Sorting them by the columns ``ties``
+    lets a large group of them spread over several tasks."""
     return report.orderBy(
         F.col(S.C_STATE).asc_nulls_first(),
         F.col(S.C_PAYMENT_METHOD).asc_nulls_first(),
         F.col(S.C_ORDER_DATE).asc_nulls_first(),
+        *ties,
     )
 
 
@@ -104,7 +108,8 @@ def refused_legitimate_report(
     raw_orders: DataFrame, raw_payments: DataFrame, year: int = DEFAULT_REPORT_YEAR
 ) -> DataFrame:
     """The sorted report over the raw feeds."""
-    return report_pairs(raw_orders, raw_payments, year).transform(sort_report)
+    pairs = report_pairs(raw_orders, raw_payments, year, payment_extra=(S.PROCESSED_AT,))
+    return report_projection(sort_report(pairs, S.PROCESSED_AT))
 
 
 def report_order_summary(report: DataFrame) -> DataFrame:

@@ -41,8 +41,10 @@ def order_latest_version(orders: DataFrame) -> DataFrame:
 
 
 def current_orders(orders: DataFrame) -> DataFrame:
-    """The current row per order id, without the version count."""
-    return order_latest_version(orders).drop("versions")
+    """The current row per order id, without the version count, which would
+    take a shuffle of its own."""
+    latest = _latest(orders.where(F.col(S.ORDER_ID).isNotNull()), [S.SOURCE_FILE])
+    return latest.select(S.ORDER_ID, *[F.col(f"best.{c}").alias(c) for c in DATA_COLUMNS], F.col(f"best.{S.SOURCE_FILE}"))
 
 
 def conflicting_order_versions(orders: DataFrame) -> DataFrame:

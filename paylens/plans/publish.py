@@ -10,6 +10,8 @@ through one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from paylens import schemas as S
 from paylens.operators import report
 from paylens.sources import files
 
+SNAPPY = {"compression": "snappy"}
 PUBLISHED_SCHEMA = T.StructType(
     [
         T.StructField("id_pedido", T.StringType(), True),
@@ -37,15 +40,25 @@ def run_report_job(
     out_dir: str,
     mode: str = "overwrite",
     year: int = report.DEFAULT_REPORT_YEAR,
+    orders_format: str = "csv",
+    orders_options: Mapping[str, str] = files.ORDERS_CSV_OPTIONS,
+    payments_format: str = "json",
+    payments_options: Mapping[str, str] = files.PAYMENTS_JSON_OPTIONS,
+    out_format: str = "parquet",
+    out_options: Mapping[str, str] = SNAPPY,
 ) -> DataFrame:
-    """Read the orders CSV folder and the payments JSON folder, build the
-    report for ``year``, publish it under the on-disk names as Snappy Parquet
-    in ``out_dir`` with save ``mode``, and return the published table."""
-    orders = files.read_orders_csv(spark, orders_dir)
-    payments = files.read_payments_json(spark, payments_dir)
+    """Read the orders and payments folders, build the report for ``year``,
+    publish it under the on-disk names in ``out_dir`` with save ``mode``, and
+    return the published table.
+
+    By default the orders are CSV files, the payments JSON Lines and the report
+    Snappy Parquet.  Each may have any other Spark format; its options then
+    replace those of the default one."""
+    orders = files.read_declared(spark, orders_dir, orders_format, S.ORDERS_FEED_SCHEMA, orders_options)
+    payments = files.read_declared(spark, payments_dir, payments_format, S.PAYMENTS_FEED_SCHEMA, payments_options)
     published = report.refused_legitimate_report(orders, payments, year).transform(report.publish_names)
-    files.write_report_parquet(published, out_dir, mode)
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(out_dir)
+    files.write_table(published, out_dir, out_format, mode, out_options)
+    return files.read_declared(spark, out_dir, out_format, PUBLISHED_SCHEMA, out_options)
 
 
 def write_twice(df: DataFrame, out_dir: str, fmt: str = "parquet", mode: str = "overwrite") -> bool:
@@ -63,8 +76,9 @@ def write_twice(df: DataFrame, out_dir: str, fmt: str = "parquet", mode: str = "
 
 
 def publish_by_state(report_rows: DataFrame, out_dir: str) -> None:
-    """Write the report as Parquet with one ``UF=<state>`` folder per state
-    (NULL as the default partition), replacing ``out_dir``.
+    """Write the report as Parquet with one ``state=UF-<state>`` folder per state
+    (NULL as the default partition), replacing ``out_dir``.  The prefix gives
+    an empty state a folder of its own, and UF itself stays in the files.
 
     The global sort by (state, method, date) range-partitions the rows, so a
     state holding a large share of the report is spread over several tasks,
@@ -76,12 +90,12 @@ def publish_by_state(report_rows: DataFrame, out_dir: str) -> None:
         F.col("forma_pagamento").asc_nulls_first(),
         F.col("data_pedido").asc_nulls_first(),
     )
-    ordered.write.mode("overwrite").option("compression", "snappy").partitionBy("UF").parquet(out_dir)
+    ordered = ordered.withColumn("state", F.concat(F.lit("UF-"), "UF"))
+    ordered.write.mode("overwrite").option("compression", "snappy").partitionBy("state").parquet(out_dir)
 
 
 def read_by_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read a state-partitioned report back with the state restored exactly
-    as text (no partition type inference)."""
+    """Read a state-partitioned report back."""
     return (
         spark.read.schema(PUBLISHED_SCHEMA)
         .option("basePath", out_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feeds import orders, payments
 from oracle import normalise
+from paylens import schemas as S
 from paylens import catalog
 from paylens.operators import report, versions
 from paylens.plans import audit, incremental, landing, publish
@@ -55,7 +56,7 @@ def test_partitioned_publish(spark, small_dir, tmp_path):
     expected = catalog.refused_legitimate_report(spark, small_dir).transform(report.publish_names)
     assert normalise(back.collect()) == normalise(expected.collect())
     states = {r.UF for r in expected.select("UF").distinct().collect()}
-    folders = [d for d in os.listdir(out) if d.startswith("UF=")]
+    folders = [d for d in os.listdir(out) if d.startswith("state=")]
     assert len(folders) == len(states)
     # Within each folder, rows taken in part-file name order ascend by method then date.
     for folder in folders:
@@ -187,3 +188,34 @@ def test_report_job_over_landing_folders(spark, tmp_path):
     parts = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
     ordered = [r.UF for name in parts for r in spark.read.parquet(os.path.join(out, name)).collect()]
     assert ordered == [None, "RJ", "SP"]
+
+
+def test_report_job_reads_and_writes_other_formats(spark, tmp_path):
+    # Orders and payments are made up for the test.
+    order = {S.ORDER_ID: "7", S.CREATED_AT: "2025-05-06T07:08:09", S.STATE: "BA", S.UNIT_PRICE: "2.50", S.QUANTITY: "4"}
+    payment = {S.PAYMENT_ORDER_ID: "7", S.STATUS: "false", "fraude": "false"}
+    orders(spark, order).write.parquet(str(tmp_path / "orders"))
+    payments(spark, payment).write.orc(str(tmp_path / "payments"))
+    published = publish.run_report_job(
+        spark,
+        str(tmp_path / "orders"),
+        str(tmp_path / "payments"),
+        str(tmp_path / "report"),
+        orders_format="parquet",
+        orders_options={},
+        payments_format="orc",
+        payments_options={},
+        out_format="csv",
+        out_options={"sep": "|", "header": "true"},
+    )
+    assert [(r.id_pedido, r.UF, str(r.valor_total)) for r in published.collect()] == [("7", "BA", "10.00")]
+    text = "".join(f.read_text() for f in (tmp_path / "report").glob("*.csv"))
+    assert text.startswith("id_pedido|UF|")
+
+
+def test_an_empty_state_is_told_from_a_missing_one(spark, tmp_path):
+    row = spark.sql("select '1' id, explode(array('', null, 'SP')) uf, 'pix' m, cast(1 as decimal(12,2)) v, timestamp'2025-01-01' d")
+    out = str(tmp_path / "by-state")
+    publish.publish_by_state(row.toDF(*S.REPORT_COLUMNS), out)
+    assert sorted((r.UF for r in publish.read_by_state(spark, out).collect()), key=str) == ["", None, "SP"]
+    assert len([d for d in os.listdir(out) if d.startswith("state=")]) == 3

@@ -7,8 +7,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from feeds import orders, payments
+from paylens import schemas as S
 from paylens.operators import report
 
 
@@ -181,3 +183,21 @@ def test_the_report_runs_without_python_workers(spark, small_dir):
 
     plan = catalog.refused_legitimate_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_rows_with_equal_sort_keys_spread_over_tasks(spark):
+    # One busy order has every payment, each at its own time.
+    order = orders(spark, {S.ORDER_ID: "1", S.CREATED_AT: "2025-03-04T05:06:07"})
+    times = F.date_format(F.timestamp_seconds(F.lit(1740000000) + F.col("n")), "yyyy-MM-dd'T'HH:mm:ss")
+    payment = payments(spark, {S.PAYMENT_ORDER_ID: "1", S.STATUS: "false", "fraude": "false"})
+    many = payment.crossJoin(spark.range(4000).toDF("n")).withColumn(S.PROCESSED_AT, times).drop("n")
+    rows = report.refused_legitimate_report(order, many)
+    assert rows.columns == S.REPORT_COLUMNS
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(sizes) == 4000
+    assert max(sizes) < 2000
