@@ -355,11 +355,11 @@ def orders_landing_upsert(spark: SparkSession, tables_dir: str, out_dir: str | N
     return landing.upsert_orders_batch(spark, current, tables.order_csv_lines(spark, tables_dir), out_dir)
 
 
-def payments_landing_insert(spark: SparkSession, tables_dir: str, inserts_dir: str | None = None) -> DataFrame:
+def payments_landing_insert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Insert the landing batch's new payments; return target plus inserts."""
-    inserts_dir = inserts_dir or workspace.fresh_folder(spark, "payments-inserts")
+    table_dir = table_dir or workspace.fresh_folder(spark, "payments-merged")
     return landing.insert_payments_batch(
-        spark, tables.payment_rows(spark, tables_dir), tables.payment_json_lines(spark, tables_dir), inserts_dir
+        spark, tables.payment_rows(spark, tables_dir), tables.payment_json_lines(spark, tables_dir), table_dir
     )
 
 

@@ -53,19 +53,15 @@ def new_payments(existing: DataFrame, batch_lines: DataFrame) -> DataFrame:
     return fresh.select(*[F.col(f"k.{c}").alias(c) for c in S.PAYMENT_FEED_COLUMNS], F.col(f"first.{S.SOURCE_FILE}"))
 
 
-def insert_payments_batch(
-    spark: SparkSession, target: DataFrame, batch_lines: DataFrame, inserts_dir: str
-) -> DataFrame:
-    """Append to ``inserts_dir`` the batch payments held neither by ``target``
-    nor by earlier inserts, and return the merged table: ``target`` rows
-    unchanged plus every inserted row."""
-    if path_exists(spark, inserts_dir):
-        inserted = spark.read.schema(PAYMENTS_TABLE_SCHEMA).parquet(inserts_dir)
-        existing = target.unionByName(inserted)
-    else:
-        existing = target
-    new_payments(existing, batch_lines).write.mode("append").parquet(inserts_dir)
-    return target.unionByName(spark.read.schema(PAYMENTS_TABLE_SCHEMA).parquet(inserts_dir))
+def insert_payments_batch(spark: SparkSession, target: DataFrame, batch_lines: DataFrame, table_dir: str) -> DataFrame:
+    """Append to the table in ``table_dir`` the batch payments that it does not
+    hold, and return it.  The first run fills it with the rows of ``target``.
+    If that stopped halfway, the next run refuses the folder: name a new one."""
+    if not path_exists(spark, f"{table_dir}/_SUCCESS"):
+        target.write.parquet(table_dir)
+    merged = spark.read.schema(PAYMENTS_TABLE_SCHEMA).parquet(table_dir)
+    new_payments(merged, batch_lines).write.mode("append").parquet(table_dir)
+    return spark.read.schema(PAYMENTS_TABLE_SCHEMA).parquet(table_dir).select(*target.columns)
 
 
 def quarantine(spark: SparkSession, labelled: DataFrame, out_dir: str) -> DataFrame:

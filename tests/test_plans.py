@@ -118,10 +118,11 @@ def test_payments_insert_adds_nothing_on_rerun(spark, small_dir, tmp_path):
 
     target = tables.payment_rows(spark, small_dir)
     inserts = str(tmp_path / "ins")
-    first = catalog.payments_landing_insert(spark, small_dir, inserts_dir=inserts)
-    second = catalog.payments_landing_insert(spark, small_dir, inserts_dir=inserts)
+    first = catalog.payments_landing_insert(spark, small_dir, table_dir=inserts)
+    second = catalog.payments_landing_insert(spark, small_dir, table_dir=inserts)
     assert first.count() == second.count()
     assert first.count() > target.count()
+    assert spark.read.parquet(inserts).count() == first.count()
     keys = [c for c in target.columns if c != "source_file"]
     assert first.subtract(target).groupBy(*keys).count().where("count > 1").count() == 0
 
