@@ -100,6 +100,28 @@ def test_score_is_a_probability_and_base_counts_tokens(documents, texts):
     assert ppm.predictions(counts).sum() == pytest.approx(1)
 
 
+def test_score_depends_on_word_order(spark):
+    # Made-up sentences; the same words in another order are held out too.
+    rows = [(i, "the old cat sat on a red mat", False) for i in range(5)]
+    rows += [(10, "The old cat  sat on a red mat", True), (11, "mat a sat old red on the cat", True), (12, None, True)]
+    found = ppm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    scores = {r.doc_id: r.score for r in found.collect()}
+
+    followed = {}
+    for _, text, held_out in rows:
+        spelled = ppm.START + b" ".join([*(text or "").encode().lower().split(), b"\n"])
+        for at in range(5, len(spelled)):
+            for size in range(6):
+                followed.setdefault(spelled[at - size : at], Counter())[spelled[at]] += not held_out
+    for i, text, _ in rows:
+        spelled, score = ppm.START + b" ".join([*(text or "").encode().lower().split(), b"\n"]), 0
+        for at in range(5, len(spelled)):
+            chain = [[followed[spelled[at - size : at]][byte] for byte in range(256)] for size in range(5, -1, -1)]
+            score += math.log10(ppm.predictions(list(map(ppm.np.array, chain)))[spelled[at]])
+        assert scores[i] == pytest.approx(score)
+    assert scores[10] == pytest.approx(scores[0]) and scores[11] < 5 * scores[10]
+
+
 def test_later_copies_of_long_runs_go(spark):
     passage = [prose(n, 20) for n in range(5)]
     rows = [
