@@ -3,15 +3,20 @@
 E-mail and IP addresses, card and phone numbers are told by their format.
 Others are found by bootstrapping.  A value with a label before it, such as
 ``user id: x81-77`` or ``token = "9f3a..."``, links a lexical pattern (the label)
-with an instance (the value).  Values whose format is beyond doubt are seeds.
-Labels gain trust by the instances that follow them, instances by their labels,
-in turns; values that follow trusted labels are identifiers too."""
+with an instance (the value).  Plain words before a value with a digit, as in
+``passport number AB1234567``, are labels too if they mostly stand before such
+values.  Values whose format is beyond doubt are seeds.  Labels gain trust by the
+instances that follow them, instances by their labels, in turns; values that
+follow trusted labels are identifiers too."""
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,9 +32,15 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # A label, such as "id" or "api_key", a sign, perhaps a quote, and the value after it.
-LABELLED = re.compile(
-    r"(?<![^\W_])([^\W\d_]{2,20}(?:[_-][^\W\d_]{2,20})? ?(?:[:=#]|=>) ?[\"']?)([A-Za-z0-9][\w.@+/-]{4,127})"
-)
+LABEL = r"(?<![^\W_])([^\W\d_]{2,20}(?:[_-][^\W\d_]{2,20})? ?(?:[:=#]|=>) ?[\"']?)"
+# Three or more short groups, as in account and phone numbers, or one run of characters.
+GROUPS = r"(?=[+(]?[A-Z]*[0-9])[+(]?[A-Z0-9]{2,5}\)?(?:[ -][A-Z0-9]{2,5}){2,8}(?<=[0-9])(?![\w@+/-]|\.\w)"
+VALUE = rf"({GROUPS}|[A-Za-z0-9][\w.@+/-]{{4,127}})"
+LABELLED = re.compile(LABEL + VALUE)
+LABEL_BEFORE = re.compile(LABEL + r"\Z")
+WITH_DIGIT = re.compile(r"(?<!\S)(?=[+(]?[A-Za-z]{0,5}-?[0-9])" + VALUE)
+WORDS_BEFORE = re.compile(r"(?<!\S)(?:([^\W\d_]{2,20})\s+)?([^\W\d_]{2,20})\s+\Z")
+LONGEST_LABEL = 48
 # Formats that ordinary words and numbers don't have: access keys and long hexadecimal strings.
 SEED = re.compile(
     r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,128})(?![A-Za-z0-9])"
@@ -38,6 +49,9 @@ SEED = re.compile(
 TURNS = 3
 MIN_CONFIDENCE = 0.6
 PRIOR_INSTANCES = 2.0
+# Fewer different values can't make a label trusted.
+MIN_VALUES = 3
+MIN_SHARE = 0.5
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,18 +89,40 @@ def formatted(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def labels_before(text: str, start: int) -> list[str]:
+    """What may announce the value at ``start``, in lower case: a label with a
+    sign, or else the last two words and the last one."""
+    first = max(0, start - LONGEST_LABEL)
+    if match := LABEL_BEFORE.search(text, first, start):
+        return [match[1].lower()]
+    if match := WORDS_BEFORE.search(text, first, start):
+        words = [word.lower() for word in match.groups() if word]
+        return [" ".join(words[at:]) for at in range(len(words))]
+    return []
+
+
 def labelled(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Values with a label, and seeds without: the label in lower case or none,
+    """Values with each of their labels, and seeds without: the label or none,
     the value, whether it is a seed, and its span.  Formatted data are seeds."""
-    ends = {start: end for start, _, end in known}
-    seeds = {match.start(): match.end() for match in SEED.finditer(text)}
-    found = []
+    starts, ends = [start for start, _, _ in known], list(accumulate((end for _, _, end in known), max))
+    seeds = {match.start(): match.end() for match in SEED.finditer(text)} | {start: end for start, _, end in known}
+    spans = {start: (end, True, labels_before(text, start) or [None]) for start, end in seeds.items()}
+
+    def add(start: int, value: str, labels: list[str]) -> None:
+        end = start + len(value.rstrip(".-"))
+        before = bisect_left(starts, end)
+        if start not in spans and not (before and ends[before - 1] > start):
+            spans[start] = (end, False, labels)
+
     for match in LABELLED.finditer(text):
-        start, value = match.start(2), match[2].rstrip(".-")
-        end = ends.get(start) or seeds.pop(start, None)
-        found.append((match[1].lower(), value, end is not None, start, end or start + len(value)))
-    found += [(None, text[start:end], True, start, end) for start, end in seeds.items()]
-    return [dict(zip(("label", "value", "seed", "start", "end"), of)) for of in found]
+        add(match.start(2), match[2], [match[1].lower()])
+    for match in WITH_DIGIT.finditer(text):
+        add(match.start(), match[1], labels_before(text, match.start()))
+    return [
+        {"label": label, "value": text[start:end], "seed": seed, "start": start, "end": end}
+        for start, (end, seed, labels) in spans.items()
+        for label in labels
+    ]
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -134,18 +170,47 @@ def trusted_labels(values: DataFrame, turns: int = TURNS, min_confidence: float
     return labels.where(F.col("confidence") >= min_confidence)
 
 
+def without_common_words(values: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of ``values`` (label, value, seed) whose label has a sign, or is of
+    words that mostly stand before a value with a digit in ``documents``."""
+    signed = F.col("label").rlike("[:=#]")
+    counts = values.where(~signed).groupBy("label").agg(F.count_distinct("value").alias("different"), F.count(F.lit(1)).alias("followed"))
+    counts = stored(counts.where(F.col("different") >= MIN_VALUES), "word-labels")
+    labels = documents.sparkSession.sparkContext.broadcast({tuple(row["label"].split(" ")) for row in counts.select("label").collect()})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = labels.value
+        single = {label[0] for label in wanted if len(label) == 1}
+        for batch in batches:
+            places = Counter()
+            for text in batch.column("text").to_pylist():
+                words = (text or "").lower().split()
+                places.update(filter(single.__contains__, words))
+                places.update(map(" ".join, filter(wanted.__contains__, zip(words, words[1:]))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(places), pa.string()), pa.array(list(places.values()), pa.int64())], ["label", "places"]
+            )
+
+    if not labels.value:
+        return values.where(signed)
+    places = documents.select("text").mapInArrow(count, "label string, places long").groupBy("label").agg(F.sum("places").alias("places"))
+    telling = counts.join(places, "label").where(F.col("followed") >= MIN_SHARE * F.col("places"))
+    return values.where(signed).union(values.where(~signed).join(telling.select("label"), "label", "left_semi"))
+
+
 def find_identifiers(documents: DataFrame) -> DataFrame:
     """doc_id, known (spans told by format) and spans (these and the values
     after trusted labels), as arrays of (start, kind, end) in order, for every
     row of ``documents`` (doc_id, text).  Positions count characters."""
     rows = stored(scan(documents).withColumn("row", F.monotonically_increasing_id()), "identifiers")
     values = rows.select("row", F.explode("labelled").alias("v")).select("row", "v.*")
-    labels = trusted_labels(values.select("label", "value", "seed").dropna()).withColumn("trusted", F.lit(True))
+    links = without_common_words(values.select("label", "value", "seed").dropna(), documents)
+    labels = trusted_labels(links).withColumn("trusted", F.lit(True))
     identifiers = values.join(labels, "label", "left").where(
         F.col("seed") | (F.col("trusted") & F.col("value").rlike("[0-9]"))
     )
     span = F.struct("start", F.lit(KINDS.index("secret")).alias("kind"), "end")
-    found = identifiers.groupBy("row").agg(F.collect_list(span).alias("found"))
+    found = identifiers.groupBy("row").agg(F.collect_set(span).alias("found"))
     # What has a format of its own keeps that kind alone.
     new = F.filter("found", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     spans = F.array_sort(F.concat("known", F.coalesce(new, F.array().cast("array<struct<start:int,kind:int,end:int>>"))))

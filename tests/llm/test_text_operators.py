@@ -184,6 +184,23 @@ def test_identifiers_by_format_and_by_label(spark):
     assert spans[3] == [("secret", 6, 14)] and spans[4] == []
 
 
+def test_identifiers_after_learned_labels_and_words(spark):
+    # Numbers and documents made up for the test.
+    rows = [(i, f"phone: +1 212 555 01{i}, passport number {i}9af3bb17c0de{i}aa and the +1 212 555 02{i} of the day and the night and the week") for i in range(10, 30)]
+    wanted = {
+        1: ("phone: 212-555-0100 today", "212-555-0100"),
+        2: ("phone: (212) 555-0100", "(212) 555-0100"),
+        3: ("phone: DE89 3704 0044 0532 0130 00 ok", "DE89 3704 0044 0532 0130 00"),
+        4: ("my passport number AB1234567.", "AB1234567"),
+        5: ("and the 1990s of the day", None),
+    }
+    rows += [(i, text) for i, (text, _) in wanted.items()]
+    found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found}
+    for i, (text, value) in wanted.items():
+        assert [text[start:end] for start, end in spans[i]] == ([value] if value else [])
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     random_ = neighbours.np.random.default_rng(5)
     vectors = random_.normal(size=(600, 16)).round(2)
