@@ -130,8 +130,8 @@ def compared_cells(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
 
 
 def text_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id (null without shingles) of every row; and
-    widespread, shingles that many texts of a batch have, with their number."""
+    """doc_id, text_hash, n_shingles and set_id (null without shingles) of every
+    row; and widespread, shingles that many texts of a batch have, with their number."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -148,16 +148,17 @@ def text_sets(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(ids, pa.uint64()).view(pa.int64()),
                     pa.array(lists, kind),
                 ],
-                ["doc_id", "n_shingles", "set_id", "widespread"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "widespread"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, set_id long, widespread array<struct<shingle:long,texts:long>>"
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        describe, f"doc_id {kind}, text_hash long, n_shingles long, set_id long, widespread array<struct<shingle:long,texts:long>>"
     )
 
 
@@ -305,8 +306,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     linked with nothing."""
     sets = stored(text_sets(documents), "text-sets")
     cells = stored(shared_cells(documents, widespread_shingles(sets)), "shared-cells")
-    wanted = sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])
+    # An id may be missing or have several texts, so the text's hash tells them apart.
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first")
+    wanted = sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(first)
+    own = documents["doc_id"].eqNullSafe(F.col("first.doc_id")) & (F.xxhash64(documents["text"]) == F.col("first.text_hash"))
+    texts = documents.select("doc_id", "text").join(wanted, own).dropDuplicates(["set_id"])
     texts = stored(texts.select("set_id", "text"), "compared-texts")
 
     sketches = stored(parity_sketches(texts), "parity-sketches")

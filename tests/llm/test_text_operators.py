@@ -86,6 +86,22 @@ def test_near_duplicates_equal_all_pairs(spark, documents, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def changed(text: str, *places: int) -> str:
+    return " ".join("changed" if at in places else word for at, word in enumerate(text.split()))
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    # Made-up texts: 20 and 21 are alike only by way of the one without an id,
+    # and all other texts share one id.
+    linking = prose(20, 100)
+    rows = [(None, linking), (20, changed(linking, 10, 30)), (21, changed(linking, 60, 80))]
+    for i in range(12):
+        rows += [(1, prose(30 + i, 100)), (30 + i, changed(prose(30 + i, 100), 50))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {r.doc_id: r.component_id for r in found if r.doc_id}
+    assert groups == {1: 1, 20: 20, 21: 20} | {30 + i: 1 for i in range(12)}
+
+
 def test_score_is_a_probability_and_base_counts_tokens(documents, texts):
     held_out = documents.withColumn("held_out", F.col("doc_id") % 3 == 0)
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in texts.items()}
