@@ -32,10 +32,14 @@ def without_repeated_runs(spark: SparkSession, documents: DataFrame, tables_dir:
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group."""
-    groups = ngram_join.near_duplicates(documents)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return documents.join(first, documents["doc_id"].eqNullSafe(first["first_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of every group.
+
+    Ids may be missing or repeated, so a document is told by its id and text."""
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = documents.withColumn("key", key)
+    groups = ngram_join.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*documents.columns)
 
 
 def mixed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

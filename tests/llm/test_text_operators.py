@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from paylens.llm import (
     identifiers, line_rules, line_runs, mixing, neighbours, ngram_join, packing, ppm, sharding, toxicity,
 )
@@ -102,6 +103,15 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
     assert groups == {1: 1, 20: 20, 21: 20} | {30 + i: 1 for i in range(12)}
 
 
+def test_pipeline_keeps_different_texts_with_missing_or_repeated_ids(spark):
+    # Made-up texts; the last three are copies of others.
+    kept = [(None, prose(50, 40)), (None, prose(51, 40)), (1, prose(52, 40)), (1, prose(53, 40)), (2, None)]
+    copies = [(None, prose(52, 40)), (3, prose(53, 40)), (1, prose(52, 40))]
+    documents = spark.createDataFrame(kept + copies, "doc_id long, text string")
+    found = corpus_pipeline.without_near_duplicates(spark, documents, "").collect()
+    assert Counter(map(tuple, found)) == Counter(kept)
+
+
 def test_score_is_a_probability_and_base_counts_tokens(documents, texts):
     held_out = documents.withColumn("held_out", F.col("doc_id") % 3 == 0)
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in texts.items()}
