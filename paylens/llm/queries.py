@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm import (
+    clustering,
     identifiers,
     line_rules,
     line_runs,
@@ -18,7 +19,9 @@ from paylens.llm import (
     packing,
     ppm,
     sharding,
+    token_links,
     toxicity,
+    windows,
 )
 from paylens.llm.words import word_count
 
@@ -31,9 +34,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +130,19 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nine tenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return ppm.score_documents(table(spark, tables_dir, "documents").withColumn("held_out", held_out))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, out of 16."""
+    return clustering.cluster_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_links.link_tokens(table(spark, tables_dir, "documents"), *files)
+
+
+def windowed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in windows of 2048 tokens."""
+    return windows.pack_windows(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
