@@ -117,10 +117,10 @@ def document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    counts = [
-        F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(identifiers.KINDS[:4])
-    ]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(identifiers.KINDS[:4])]
     digest = F.sha2(written("known").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, written("spans").alias("spans"))
 
