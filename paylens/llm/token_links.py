@@ -29,7 +29,7 @@ from paylens.llm.byte_tokens import ByteTokens
 from paylens.llm.storage import stored
 from paylens.llm.words import utf8
 
-BLOCK_LINKS = 4_000_000
+BLOCK_LINKS = 2_000_000
 PORTION_BYTES = 1_000_000
 
 
