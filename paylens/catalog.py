@@ -10,12 +10,15 @@ shape.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import functions, tables, workspace
-from paylens.operators import approx, attempts, conform, linkage, quality, report, summaries, versions
-from paylens.plans import audit, incremental, landing, publish
+from paylens.operators import approx, attempts, conform, followup, history, linkage, quality, report, summaries, versions
+from paylens.plans import audit, daily, incremental, landing, publish
 from paylens.models import classifiers, segments
 from paylens.sources import files
 from paylens.streaming import jobs as stream_jobs
@@ -286,6 +289,40 @@ def amount_mismatch_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lost_sales_followup(spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR) -> DataFrame:
+    """Orders refused although legitimate that never got an approved payment."""
+    return followup.lost_sales(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year)
+
+
+def order_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every current order still owes or was paid too much."""
+    return followup.order_settlement(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
+
+
+def repeat_purchase_after_refusal(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Share of customers who order again within ``days``, by payment outcome."""
+    return followup.repeat_purchases(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), days)
+
+
+def report_missed_by_formatting(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR
+) -> DataFrame:
+    """Pairs that the report misses because an id or a status is untidy text."""
+    return followup.missed_by_formatting(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year
+    )
+
+
+def refusal_reason_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refusals per issuer response code."""
+    return followup.refusal_reasons(tables.payment_response_rows(spark, tables_dir))
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's history as dated versions."""
+    return history.order_version_history(tables.order_rows(spark, tables_dir))
+
+
 # --- approximate answers ---------------------------------------------------
 
 def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,6 +400,31 @@ def payments_landing_insert(spark: SparkSession, tables_dir: str, table_dir: str
     )
 
 
+def payments_daily_partitions(
+    spark: SparkSession, tables_dir: str, days: Iterable[dt.date] | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """Store the payments that landed on ``days`` (default: all) in one folder per
+    day, and return the whole stored table."""
+    table_dir = table_dir or workspace.fresh_folder(spark, "payments-by-day")
+    daily.load_payment_days(tables.payment_rows(spark, tables_dir), table_dir, days)
+    return daily.read_payment_days(spark, table_dir)
+
+
+def daily_report_refresh(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the landing batch, publish the report anew and list what changed."""
+    return daily.refresh_report(
+        spark,
+        versions.current_orders(tables.order_rows(spark, tables_dir)),
+        tables.payment_rows(spark, tables_dir),
+        tables.order_csv_lines(spark, tables_dir),
+        tables.payment_json_lines(spark, tables_dir),
+        out_dir or workspace.fresh_folder(spark, "report-refresh"),
+        year,
+    )
+
+
 def validate_orders_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every order row with reasons and split clean from quarantined."""
     out_dir = out_dir or workspace.fresh_folder(spark, "orders-quarantine")
@@ -435,6 +497,19 @@ def streaming_orders_latest(spark: SparkSession, tables_dir: str, out_dir: str |
     return stream_jobs.streaming_orders_latest(spark, tables.table_path(tables_dir, tables.ORDER_ROWS), out_dir)
 
 
+def streaming_unpaid_orders(
+    spark: SparkSession, tables_dir: str, hours: int = 24, out_dir: str | None = None
+) -> DataFrame:
+    """Orders without an approved payment in time, from both feeds as streams."""
+    return stream_jobs.streaming_unpaid_orders(
+        spark,
+        tables.table_path(tables_dir, tables.ORDER_ROWS),
+        tables.table_path(tables_dir, tables.PAYMENT_ROWS),
+        out_dir or workspace.fresh_folder(spark, "stream-unpaid"),
+        hours,
+    )
+
+
 # --- models -------------------------------------------------------------------
 
 

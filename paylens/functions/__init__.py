@@ -6,6 +6,7 @@ code generation on the executors; none of them is a Python UDF.
 
 from paylens.functions.parsing import (
     WALL_CLOCK_PATTERN,
+    amount_value,
     fraud_verdict,
     is_money_text,
     is_amount_text,
@@ -13,6 +14,7 @@ from paylens.functions.parsing import (
     is_score_text,
     is_wall_clock_text,
     is_blank_id,
+    landing_day,
     money,
     normalize_text,
     order_total,

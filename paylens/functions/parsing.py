@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paylens.schemas import FRAUD_VERDICT, MONEY
+from paylens.schemas import FRAUD_VERDICT, MONEY, MONEY_SUM
 
 WALL_CLOCK_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -33,6 +33,7 @@ _WS_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 _MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _AMOUNT_TEXT = r"^-?[0-9]+\.[0-9]{2}$"
+_GROUPED_AMOUNT_TEXT = r"^-?[0-9]{1,3}(\.[0-9]{3})*,[0-9]{2}$"
 _QUANTITY_TEXT = r"^-?[0-9]+$"
 _WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _SCORE_TEXT = r"^[0-9]{1,3}$"
@@ -82,6 +83,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(_unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def landing_day(source_file: Column) -> Column:
+    """The day a landing file arrived, from the ``dt=`` folder in its path; NULL
+    when the path has none."""
+    return F.regexp_extract(source_file, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+
+
 def utc_year(ts: Column) -> Column:
     """Calendar year of an instant in UTC."""
     return F.year(utc_date(ts))
@@ -169,6 +176,15 @@ def is_amount_text(c: Column) -> Column:
     return F.regexp_like(c, F.lit(_AMOUNT_TEXT))
 
 
+def amount_value(c: Column) -> Column:
+    """Payment amount from text such as ``1234.56``, ``1.234,56`` or either after
+    ``R$ ``; NULL for any other text."""
+    text = F.regexp_replace(c, r"^R\$ ", "")
+    grouped = F.regexp_like(text, F.lit(_GROUPED_AMOUNT_TEXT))
+    plain = F.when(grouped, F.translate(F.translate(text, ".", ""), ",", ".")).when(is_amount_text(text), text)
+    return plain.try_cast(MONEY_SUM)
+
+
 def score_value(c: Column) -> Column:
     """Fraud score 0 to 100 from text of one to three digits (outer spaces
     removed); NULL otherwise."""

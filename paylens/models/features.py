@@ -17,7 +17,7 @@ from paylens.functions import (
     wall_clock_utc,
 )
 from paylens.operators.attempts import attempt_positions, payment_facts
-from paylens.operators.quality import file_day
+from paylens.functions import landing_day
 from paylens.operators.skew import salted_join
 from paylens.operators.versions import current_orders
 
@@ -66,7 +66,7 @@ def payment_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         utc_hour(wall_clock_utc(F.col(S.PROCESSED_AT))).cast("double").alias("hour_raw"),
         status_flag(F.col(S.STATUS)).alias("status"),
         verdict_boolean(fraud_verdict(a)).alias("fraud_label"),
-        file_day(F.col(S.SOURCE_FILE)).alias("file_day"),
+        landing_day(F.col(S.SOURCE_FILE)).alias("file_day"),
     )
     positions = attempt_positions(payment_facts(payments)).select(
         F.col("order_id").alias("pos_order"),

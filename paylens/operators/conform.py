@@ -29,9 +29,10 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_payments(raw: DataFrame) -> DataFrame:
+def typed_payments(raw: DataFrame, *extra: str) -> DataFrame:
     """Payments feed with the processing time as a UTC instant and the status
-    as a three-valued boolean; amount, verdict and score stay text."""
+    as a three-valued boolean; amount, verdict and score stay text.  ``extra``
+    columns are carried after them."""
     return raw.select(
         F.col(S.FRAUD_ASSESSMENT),
         wall_clock_utc(F.col(S.PROCESSED_AT)).alias(S.PROCESSED_AT),
@@ -39,6 +40,7 @@ def typed_payments(raw: DataFrame) -> DataFrame:
         F.col(S.PAYMENT_ORDER_ID),
         status_flag(F.col(S.STATUS)).alias(S.STATUS),
         F.col(S.PAYMENT_AMOUNT),
+        *[F.col(name) for name in extra],
     )
 
 

@@ -76,21 +76,18 @@ def write_twice(df: DataFrame, out_dir: str, fmt: str = "parquet", mode: str = "
 
 
 def publish_by_state(report_rows: DataFrame, out_dir: str) -> None:
-    """Write the report as Parquet with one ``state=UF-<state>`` folder per state
-    (NULL as the default partition), replacing ``out_dir``.  The prefix gives
-    an empty state a folder of its own, and UF itself stays in the files.
-
-    The global sort by (state, method, date) range-partitions the rows, so a
-    state holding a large share of the report is spread over several tasks,
-    each writing its own part file of that folder; part files in name order
-    keep the method and date order."""
-    published = report_rows.transform(report.publish_names)
-    ordered = published.orderBy(
-        F.col("UF").asc_nulls_first(),
-        F.col("forma_pagamento").asc_nulls_first(),
-        F.col("data_pedido").asc_nulls_first(),
+    """Write the report as Parquet with one folder per state, replacing ``out_dir``:
+    ``state=UF-<state>``, and ``state=none`` for NULL.  The prefix gives an
+    empty state a folder of its own, and UF itself stays in the files.
+
+    The rows are sorted by folder first, so Spark writes them as they come and does
+    not sort again.  A state with a large share of the report is spread over
+    several tasks, each writing its own part file of that folder; part files in
+    name order keep the method and date order."""
+    folder = F.coalesce(F.concat(F.lit("UF-"), "UF"), F.lit("none"))
+    ordered = report_rows.transform(report.publish_names).withColumn("state", folder).orderBy(
+        "state", F.col("forma_pagamento").asc_nulls_first(), F.col("data_pedido").asc_nulls_first(), "id_pedido"
     )
-    ordered = ordered.withColumn("state", F.concat(F.lit("UF-"), "UF"))
     ordered.write.mode("overwrite").option("compression", "snappy").partitionBy("state").parquet(out_dir)
 
 

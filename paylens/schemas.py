@@ -23,6 +23,8 @@ PAYMENT_METHOD = "forma_pagamento"
 PAYMENT_ORDER_ID = "id_pedido"
 STATUS = "status"
 PAYMENT_AMOUNT = "valor_pagamento"
+# Only the feed's newer layout has the card issuer's response code.
+RESPONSE_CODE = "codigo_resposta"
 PAYMENT_FEED_COLUMNS = [FRAUD_ASSESSMENT, PROCESSED_AT, PAYMENT_METHOD, PAYMENT_ORDER_ID, STATUS, PAYMENT_AMOUNT]
 
 # Landing tables carry the file each row came from.

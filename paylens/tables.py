@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 ORDER_ROWS = "order_rows"
 PAYMENT_ROWS = "payment_rows"
+PAYMENT_RESPONSE_ROWS = "payment_response_rows"
 ORDER_CSV_LINES = "order_csv_lines"
 PAYMENT_JSON_LINES = "payment_json_lines"
 
@@ -27,6 +28,10 @@ def payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, PAYMENT_ROWS)
 
 
+def payment_response_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, PAYMENT_RESPONSE_ROWS)
+
+
 def order_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, ORDER_CSV_LINES)
 

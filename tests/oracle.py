@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "paylens" / "operators" / "sql"
-FEED_TABLES = ["order_rows", "payment_rows", "order_csv_lines", "payment_json_lines"]
+FEED_TABLES = ["order_rows", "payment_rows", "payment_response_rows", "order_csv_lines", "payment_json_lines"]
 
 
 def expected_sql(name: str) -> str:
