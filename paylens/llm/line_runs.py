@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import stored
+from paylens.llm.storage import intermediate_tables, stored
 from paylens.llm.words import word_count
 
 MIN_WORDS = 50
@@ -122,7 +122,8 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     The first copy, by doc_id and line, stays.  Runs may lie in one document or
     in several; blank lines between their lines don't matter.  A text that is
     a copy throughout becomes empty.  Null and empty texts stay as they are."""
-    removed = stored(repeated_lines(documents, min_words), "removed-lines")
+    with intermediate_tables(documents.sparkSession):
+        removed = stored(repeated_lines(documents, min_words), "removed-lines")
     joined = documents.withColumn("line_runs_key", text_key()).join(
         removed.select(F.col("text_key").alias("line_runs_key"), F.col("removed").alias("removed_numbers")),
         "line_runs_key",

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import stored
+from paylens.llm.storage import intermediate_tables, stored
 from paylens.llm.words import utf8
 from paylens.operators.components import connected_components
 
@@ -172,32 +172,35 @@ def widespread_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def shared_cells(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """(cell, set_id, band) for every compared cell that different sets have."""
+    """(cell, set_id, band, size) for every compared cell that different sets have;
+    size is the set's number of shingles."""
     known = documents.sparkSession.sparkContext.broadcast(widespread)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies within a task are sketched once.
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            ids, cells = [], []
+            ids, sizes, cells = [], [], []
             for text in utf8(batch.column("text")):
                 found = shingles(text, hashes)
                 set_id = xxhash.xxh3_64_intdigest(found.tobytes())
                 if len(found) and set_id not in seen:
                     seen.add(set_id)
                     ids.append(set_id)
+                    sizes.append(len(found))
                     cells.append(compared_cells(found, known.value))
             offsets = np.cumsum([0, *map(len, cells)])
             values = np.concatenate(cells or [np.zeros(0, np.uint64)]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.uint64()).view(pa.int64()), lists], ["set_id", "cells"])
+            columns = [pa.array(ids, pa.uint64()).view(pa.int64()), pa.array(sizes, pa.int32()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "size", "cells"])
 
-    sketches = documents.select("text").mapInArrow(sketch, "set_id long, cells array<long>")
-    cells = sketches.select(F.explode("cells").alias("cell"), "set_id")
+    sketches = documents.select("text").mapInArrow(sketch, "set_id long, size int, cells array<long>")
+    cells = sketches.select(F.explode("cells").alias("cell"), "set_id", "size")
     same = Window.partitionBy("cell")
     ends = cells.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same))
     band = F.col("cell").bitwiseAND(2**BAND_BITS - 1).alias("band")
-    return ends.where("least != most").select("cell", "set_id", band).distinct()
+    return ends.where("least != most").select("cell", "set_id", band, "size").distinct()
 
 
 def parity_sketches(texts: DataFrame) -> DataFrame:
@@ -218,6 +221,11 @@ def parity_sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sketch, "set_id long, band long, size long, bits array<long>")
 
 
+def sizes_fit(one: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(one, other) * 100 >= F.greatest(one, other) * MIN_PERCENT
+
+
 def maybe_similar() -> Column:
     """Whether the sketches of rows x and y leave it open that the texts are
     similar enough."""
@@ -225,18 +233,20 @@ def maybe_similar() -> Column:
         F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
     )
     sizes = F.col("x.size") + F.col("y.size")
-    alike = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * MIN_PERCENT
-    return alike & (differing * (100 + MIN_PERCENT) <= sizes * (100 - MIN_PERCENT))
+    return sizes_fit("x.size", "y.size") & (differing * (100 + MIN_PERCENT) <= sizes * (100 - MIN_PERCENT))
 
 
 def pairs_with_hubs(cells: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) of every text and the hubs of its cells that may be similar.
 
     A cell's hubs are the first of its texts in ``HUBS`` different orders."""
-    orders = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id"))["set_id"] for turn in range(HUBS)]
+    own = F.struct("set_id", "size").alias("own")
+    orders = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), own))["own"] for turn in range(HUBS)]
     hubs = cells.groupBy("cell").agg(F.array_distinct(F.array(*orders)).alias("hubs"))
-    met = cells.join(hubs, "cell").select("set_id", "band", F.explode("hubs").alias("hub")).where("set_id != hub")
-    pairs = met.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"), "band").distinct()
+    met = cells.join(hubs, "cell").select("set_id", "size", "band", F.explode("hubs").alias("hub"))
+    met = met.where((F.col("set_id") != F.col("hub.set_id")) & sizes_fit("size", "hub.size"))
+    ends = F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")
+    pairs = stored(met.select(*ends, "band").distinct(), "pairs-met")
     one = pairs.alias("p").join(sketches.alias("x"), (F.col("p.a") == F.col("x.set_id")) & (F.col("p.band") == F.col("x.band")))
     both = one.join(
         sketches.alias("y"),
@@ -297,14 +307,8 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row of ``documents``
-    (doc_id, text): the smallest doc_id that it is linked with, directly or by
-    other documents.
-
-    Case and white space don't matter.  Texts without words and null texts are
-    linked with nothing."""
-    sets = stored(text_sets(documents), "text-sets")
+def links(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of set_ids that connect all similar sets."""
     cells = stored(shared_cells(documents, widespread_shingles(sets)), "shared-cells")
     # An id may be missing or have several texts, so the text's hash tells them apart.
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first")
@@ -314,12 +318,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = stored(texts.select("set_id", "text"), "compared-texts")
 
     sketches = stored(parity_sketches(texts), "parity-sketches")
+    near_hubs = stored(similar(stored(pairs_with_hubs(cells, sketches), "hub-pairs"), texts), "links")
+    groups = stored(connected_components(near_hubs), "groups")
+    return near_hubs.union(similar(stored(pairs_apart(cells.drop("size"), groups, sketches), "pairs-apart"), texts))
 
-    links = stored(similar(stored(pairs_with_hubs(cells, sketches), "hub-pairs"), texts), "links")
-    groups = stored(connected_components(links), "groups")
-    links = links.union(similar(stored(pairs_apart(cells, groups, sketches), "pairs-apart"), texts))
 
-    groups = connected_components(links)
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id for every row of ``documents``
+    (doc_id, text): the smallest doc_id that it is linked with, directly or by
+    other documents.
+
+    Case and white space don't matter.  Texts without words and null texts are
+    linked with nothing."""
+    sets = stored(text_sets(documents), "text-sets")
+    with intermediate_tables(documents.sparkSession):
+        groups = stored(connected_components(links(documents, sets)), "linked-groups")
     grouped = sets.join(groups, sets["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(

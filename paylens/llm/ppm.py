@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import stored
+from paylens.llm.storage import intermediate_tables, stored
 from paylens.llm.words import utf8
 
 CONTEXT_BYTES = 5
@@ -258,7 +258,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     grams = blocks.select("block", F.explode(F.arrays_zip(F.col("grams").alias("gram"), F.col("gram_counts").alias("n"))))
     grams = grams.select("block", "col.gram", "col.n")
-    scores = stored(gram_scores(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "byte-scores")
+    with intermediate_tables(documents.sparkSession):
+        scores = stored(gram_scores(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "byte-scores")
 
     of_words = words.drop("n").join(totals, "word").select("block", "place", F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word"))
     of_grams = grams.join(scores, "gram").select("block", F.col("gram").alias("place"), F.col("score").alias("value"), F.lit(False).alias("is_word"))
