@@ -109,8 +109,10 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     position = F.struct("doc_id", "text_key", "start")
     first = told.groupBy(*same).agg(F.min(position).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = told.join(first, same).where(position != F.col("first"))
-    covered = F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1))
-    places = later.select("text_key", covered.alias("place")).distinct()
+    # A copy may begin before the first one ends, whose lines stay.
+    first_end = F.when(F.col("text_key") == F.col("first.text_key"), F.col("first.start") + F.col("length"))
+    begin, end = F.greatest("start", first_end), F.col("start") + F.col("length")
+    places = later.where(begin < end).select("text_key", F.explode(F.sequence(begin, end - 1)).alias("place")).distinct()
     numbers = places.join(ranked.select("text_key", "place", "line"), ["text_key", "place"])
     return numbers.groupBy("text_key").agg(F.collect_set("line").alias("removed"))
 
@@ -124,13 +126,12 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     a copy throughout becomes empty.  Null and empty texts stay as they are."""
     with intermediate_tables(documents.sparkSession):
         removed = stored(repeated_lines(documents, min_words), "removed-lines")
-    joined = documents.withColumn("line_runs_key", text_key()).join(
-        removed.select(F.col("text_key").alias("line_runs_key"), F.col("removed").alias("removed_numbers")),
-        "line_runs_key",
-        "left",
-    )
-    kept = F.filter(F.split("text", "\n"), lambda _, line: ~F.array_contains("removed_numbers", line))
-    text = F.when(F.col("removed_numbers").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    lines = F.coalesce(F.size("removed_numbers"), F.lit(0))
+    # A whole row is one column here, so its names can't clash.
+    rows = documents.select(text_key().alias("text_key"), F.struct("*").alias("document"))
+    joined = rows.join(removed.hint("merge"), "text_key", "left")
+    text = F.col("document.text")
+    kept = F.filter(F.split(text, "\n"), lambda _, line: ~F.array_contains("removed", line))
+    cleaned = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    lines = F.coalesce(F.size("removed"), F.lit(0))
     others = [c for c in documents.columns if c != "removed_lines"]
-    return joined.select(*(text.alias(c) if c == "text" else c for c in others), lines.alias("removed_lines"))
+    return joined.select(*(cleaned.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in others), lines.alias("removed_lines"))

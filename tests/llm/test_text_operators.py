@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paylens.llm import (
-    identifiers, line_rules, line_runs, mixing, neighbours, ngram_join, packing, ppm, sharding, toxicity,
+    identifiers, line_rules, line_runs, mixing, neighbours, ngram_join, packing, ppm, queries, sharding, toxicity,
 )
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -271,3 +271,26 @@ def test_empty_tables(empty):
     assert identifiers.find_identifiers(empty).count() == 0
     labels = empty.select("doc_id", F.lit(1).alias("toxic"))
     assert toxicity.score(empty, toxicity.train_chain(empty, labels, ["toxic"]), ["toxic"]).count() == 0
+
+
+def test_overlapping_copies_leave_the_first_one(spark):
+    line = "one two three four five six seven eight nine ten"
+    rows = [(1, "\n".join([line] * 10), "a", [0]), (2, "\n".join(["head", *[line] * 5, "", "tail"]), None, None), (3, None, "b", [1])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, text_key string, removed array<int>")
+    found = {row.doc_id: row for row in line_runs.remove_repeated_runs(table).collect()}
+    assert found[1].text == "\n".join([line] * 5) and found[1].removed_lines == 5
+    assert found[2].text == "head\n\ntail" and found[3].text is None
+    assert [(found[i].text_key, found[i].removed) for i in found] == [(row[2], row[3]) for i in found for row in rows if row[0] == i]
+
+
+def test_identifier_counts_equal_their_spans(spark, tiny_dir):
+    found = queries.document_identifiers(spark, tiny_dir).collect()
+    known = [f"{kind}:" for kind in ("email", "ip", "card", "phone")]
+    totals = [0] * 4
+    for row in found:
+        counts = [row.n_email, row.n_ip, row.n_card, row.n_phone]
+        spans = row.spans.split(",")
+        # The method only adds spans, so there are at least as many of each kind.
+        assert all(n <= sum(span.startswith(kind) for span in spans) for n, kind in zip(counts, known))
+        totals = [total + n for total, n in zip(totals, counts)]
+    assert min(totals) > 0
