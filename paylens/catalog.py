@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from paylens import functions, tables, workspace
 from paylens.operators import approx, attempts, conform, followup, history, linkage, quality, report, summaries, versions
-from paylens.plans import audit, daily, incremental, landing, publish
-from paylens.models import classifiers, segments
+from paylens.plans import audit, daily, incremental, landing, publish, upkeep
+from paylens.models import classifiers, payment_history, segments
 from paylens.sources import files
 from paylens.streaming import jobs as stream_jobs
 
@@ -323,6 +323,13 @@ def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.order_version_history(tables.order_rows(spark, tables_dir))
 
 
+def report_month_end_history(
+    spark: SparkSession, tables_dir: str, year: int = report.DEFAULT_REPORT_YEAR
+) -> DataFrame:
+    """Monthly report figures as they stood at every month's end."""
+    return history.report_month_ends(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), year)
+
+
 # --- approximate answers ---------------------------------------------------
 
 def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,6 +432,27 @@ def daily_report_refresh(
     )
 
 
+def payments_layout_migration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The payments in the newer layout, files sent again replacing their copies."""
+    out_dir = out_dir or workspace.fresh_folder(spark, "payments-migrated")
+    payments, resent = tables.payment_rows(spark, tables_dir), tables.payment_response_rows(spark, tables_dir)
+    return upkeep.migrate_payments(payments, resent, out_dir)
+
+
+def inactive_customer_anonymisation(
+    spark: SparkSession,
+    tables_dir: str,
+    days: int = 365,
+    as_of: dt.datetime | None = None,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Store the orders in ``table_dir`` and remove the ids of customers who have
+    not ordered for ``days``."""
+    table_dir = table_dir or workspace.fresh_folder(spark, "stored-orders")
+    tables.order_rows(spark, tables_dir).write.parquet(table_dir)
+    return upkeep.anonymise_orders(spark, table_dir, days, as_of)
+
+
 def validate_orders_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every order row with reasons and split clean from quarantined."""
     out_dir = out_dir or workspace.fresh_folder(spark, "orders-quarantine")
@@ -527,6 +555,13 @@ def refusal_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def payment_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment with its customer's payment history just before it."""
+    return payment_history.payment_history_features(
+        tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir)
+    )
+
+
 def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Customers clustered by ordering and payment behaviour."""
     return segments.customer_segments(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), k)

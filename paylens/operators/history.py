@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens import schemas as S
-from paylens.functions import landing_day
+from paylens.functions import landing_day, utc_month
+from paylens.operators import report
 from paylens.operators.versions import DATA_COLUMNS
 
 
@@ -48,3 +49,33 @@ def orders_as_of(history: DataFrame, day: dt.date) -> DataFrame:
     version that was valid then.  A report built on them is the one of that day."""
     valid = (F.col("valid_from") <= F.lit(day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day)))
     return history.where(valid).select(*S.ORDER_FEED_COLUMNS)
+
+
+def report_month_ends(orders: DataFrame, payments: DataFrame, year: int = report.DEFAULT_REPORT_YEAR) -> DataFrame:
+    """The refused-but-legitimate report's figures per order month, as they stood at
+    every month's end: report rows (``pairs``), ``orders`` and their ``value``.
+
+    An order counts at a cut-off as the version that was valid then, a payment from
+    the cut-off after it landed.  Payments are first counted per order and month, so
+    very many attempts on one order meet its versions as a few rows."""
+    month_end = F.last_day(landing_day(F.col(S.SOURCE_FILE))).alias("cutoff")
+    landed = orders.select(month_end).union(payments.select(month_end)).where("cutoff is not null").distinct()
+    # One date for each month that the feeds cover.
+    cutoffs = F.array(*[F.lit(row["cutoff"]) for row in landed.collect()]).cast("array<date>")
+
+    versions = order_version_history(orders)
+    dated = report.year_orders(versions, year, "valid_from", "valid_to")
+    valid = F.filter(cutoffs, lambda c: (c >= F.col("valid_from")) & (F.col("valid_to").isNull() | (c < F.col("valid_to"))))
+    standing = dated.select(
+        S.C_ORDER_ID, utc_month(F.col(S.C_ORDER_DATE)).alias("order_month"), S.C_ORDER_TOTAL, F.explode(valid).alias("cutoff")
+    )
+    refused = report.qualifying_payments(payments, S.SOURCE_FILE).groupBy(S.C_ORDER_ID, month_end.alias("landed_by")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    met = standing.join(refused, S.C_ORDER_ID).where("landed_by <= cutoff")
+    per_order = met.groupBy("cutoff", "order_month", S.C_ORDER_ID, S.C_ORDER_TOTAL).agg(F.sum("n").alias("n"))
+    return per_order.groupBy("cutoff", "order_month").agg(
+        F.sum("n").alias("pairs"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(S.C_ORDER_TOTAL).cast(S.MONEY_SUM).alias("value"),
+    )

@@ -8,10 +8,12 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 import feeds
 from paylens import schemas as S
 from paylens.operators import followup, history, report, versions
-from paylens.plans import daily
+from paylens.plans import daily, upkeep
 
 
 def landed(day: str) -> str:
@@ -148,3 +150,32 @@ def test_refresh_lists_changes_once(spark, tmp_path):
     merged = [spark.read.parquet(str(tmp_path / "first" / name)) for name in ("orders", "payments")]
     assert refresh(*merged, "second") == {}
     assert spark.read.parquet(str(tmp_path / "second" / "report")).count() == 4
+
+
+# --- upkeep --------------------------------------------------------------------------------
+
+
+def test_migration_takes_resent_files_whole_and_only_once(spark, tmp_path):
+    kept, sent_again = {S.SOURCE_FILE: "a", "assessment": None}, {S.SOURCE_FILE: "b"}
+    payments = feeds.payments(spark, kept, kept, sent_again, sent_again, sent_again)
+    resent = feeds.payments(spark, {**sent_again, S.STATUS: "true"}, {S.SOURCE_FILE: "c", "fraude": None, "score": None})
+    resent = resent.withColumn(S.RESPONSE_CODE, F.lit("A00"))
+    once = upkeep.migrate_payments(payments, resent, str(tmp_path / "once"))
+    found = Counter((r.source_file, r.status, r.codigo_resposta, r.avaliacao_fraude is None) for r in once.collect())
+    assert found == {("a", "false", None, True): 2, ("b", "true", "A00", False): 1, ("c", "false", "A00", False): 1}
+    twice = upkeep.migrate_payments(once, resent, str(tmp_path / "twice"))
+    assert Counter(twice.collect()) == Counter(once.collect())
+
+
+def test_inactive_customers_leave_every_stored_file(spark, tmp_path):
+    table = str(tmp_path / "orders")
+    times = {"gone": "2024-01-01T00:00:00", "edge": "2024-08-21T16:42:07", "late": "2025-08-21T16:42:07", "undated": None}
+    rows = [{S.CUSTOMER_ID: c, S.CREATED_AT: t, S.ORDER_ID: c} for c, t in times.items()]
+    back = [{S.CUSTOMER_ID: "back", S.CREATED_AT: t} for t in (times["gone"], times["late"])]
+    before = feeds.orders(spark, *rows, *back, rows[0], {S.CUSTOMER_ID: None})
+    before.write.parquet(table)
+    expected = Counter(tuple(None if value == "gone" and n == 6 else value for n, value in enumerate(row)) for row in before.collect())
+    for _ in range(2):
+        assert Counter(map(tuple, upkeep.anonymise_orders(spark, table).collect())) == expected
+    everything = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path))
+    assert everything.count() == 8 and everything.where("ID_CLIENTE = 'gone'").count() == 0
