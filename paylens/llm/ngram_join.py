@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import intermediate_tables, stored
+from paylens.llm.storage import discard, intermediate_tables, stored
 from paylens.llm.words import utf8
 from paylens.operators.components import connected_components
 
@@ -129,8 +129,13 @@ def compared_cells(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
     return np.concatenate(results)
 
 
+def row_key() -> Column:
+    """Tells documents apart: an id may be missing or have several texts."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def text_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, text_hash, n_shingles and set_id (null without shingles) of every
+    """doc_id, row_key, n_shingles and set_id (null without shingles) of every
     row; and widespread, shingles that many texts of a batch have, with their number."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,17 +153,17 @@ def text_sets(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    batch.column("text_hash"),
+                    batch.column("row_key"),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(ids, pa.uint64()).view(pa.int64()),
                     pa.array(lists, kind),
                 ],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "widespread"],
+                ["doc_id", "row_key", "n_shingles", "set_id", "widespread"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_hash long, n_shingles long, set_id long, widespread array<struct<shingle:long,texts:long>>"
+    return documents.select("doc_id", row_key(), "text").mapInArrow(
+        describe, f"doc_id {kind}, row_key long, n_shingles long, set_id long, widespread array<struct<shingle:long,texts:long>>"
     )
 
 
@@ -310,17 +315,18 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of set_ids that connect all similar sets."""
     cells = stored(shared_cells(documents, widespread_shingles(sets)), "shared-cells")
-    # An id may be missing or have several texts, so the text's hash tells them apart.
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first")
-    wanted = sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(first)
-    own = documents["doc_id"].eqNullSafe(F.col("first.doc_id")) & (F.xxhash64(documents["text"]) == F.col("first.text_hash"))
-    texts = documents.select("doc_id", "text").join(wanted, own).dropDuplicates(["set_id"])
+    wanted = sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+    # Repeated rows share the key, so they meet in one task already.
+    texts = documents.select(row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"])
     texts = stored(texts.select("set_id", "text"), "compared-texts")
 
     sketches = stored(parity_sketches(texts), "parity-sketches")
     near_hubs = stored(similar(stored(pairs_with_hubs(cells, sketches), "hub-pairs"), texts), "links")
     groups = stored(connected_components(near_hubs), "groups")
-    return near_hubs.union(similar(stored(pairs_apart(cells.drop("size"), groups, sketches), "pairs-apart"), texts))
+    with intermediate_tables(documents.sparkSession):
+        apart = stored(pairs_apart(cells.drop("size"), groups, sketches), "pairs-apart")
+    discard(cells, sketches, groups)
+    return near_hubs.union(stored(similar(apart, texts), "links"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

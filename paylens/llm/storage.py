@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Folders of the tables stored since each open ``intermediate_tables`` block began.
 _blocks: list[list[str]] = []
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -33,7 +35,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     if _blocks:
         _blocks[-1].append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``stored`` returned, once nothing reads them any more."""
+    for table in tables:
+        workspace.remove_folder(table.sparkSession, _folders.pop(table))
 
 
 @contextmanager
