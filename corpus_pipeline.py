@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm import line_runs, mixing, ngram_join, packing, queries, toxicity
-from paylens.llm.storage import stored
+from paylens.llm.storage import intermediate_tables, stored
 from paylens.llm.words import word_count
 
 
@@ -36,10 +36,10 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame, tables_di
 
     Ids may be missing or repeated, so a document is told by its id and text."""
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = documents.withColumn("key", key)
-    groups = ngram_join.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    groups = ngram_join.near_duplicates(documents.select(key.alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*documents.columns)
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def mixed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -67,5 +67,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The packed sequences of the documents in a folder of tables."""
     documents = queries.table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        documents = stored(stage(spark, documents, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        with intermediate_tables(spark):
+            documents = stored(stage(spark, documents, tables_dir), f"corpus-{name.replace(' ', '-')}")
     return documents
