@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import functions, tables, workspace
-from paylens.operators import approx, attempts, conform, followup, history, linkage, quality, report, summaries, versions
+from paylens.operators import approx, attempts, conform, followup, history, linkage, matching, quality, report, summaries, versions
 from paylens.plans import audit, daily, incremental, landing, publish, upkeep
 from paylens.models import classifiers, payment_history, segments
 from paylens.sources import files
@@ -299,6 +299,11 @@ def order_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return followup.order_settlement(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir))
 
 
+def unassigned_payment_matching(spark: SparkSession, tables_dir: str, hours: int = 72) -> DataFrame:
+    """Approved payments without a known order id, with the open order each pays."""
+    return matching.match_unassigned(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), hours)
+
+
 def repeat_purchase_after_refusal(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Share of customers who order again within ``days``, by payment outcome."""
     return followup.repeat_purchases(tables.order_rows(spark, tables_dir), tables.payment_rows(spark, tables_dir), days)

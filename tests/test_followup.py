@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import feeds
 from paylens import schemas as S
-from paylens.operators import followup, history, report, versions
+from paylens.operators import followup, history, matching, report, versions
 from paylens.plans import daily, upkeep
 
 
@@ -103,6 +103,35 @@ def test_missed_pairs_name_their_causes(spark):
     assert found == {case: causes for case, causes in cases.items() if causes}
 
 
+def test_matched_payments_equal_a_search_of_all_pairs(spark):
+    start = dt.datetime(2025, 1, 30)
+    placed = {"10": 0, "11": 0, "12": 100, "13": 172, "14": 300, "15": 301, "16": 500, "17": None}
+    paid = [0, 72, 72.001, 99, 172, 244, 373, 572, None]
+
+    def text(hours: float | None) -> str | None:
+        return None if hours is None else (start + dt.timedelta(seconds=round(hours * 3600))).isoformat()
+
+    orders = feeds.orders(spark, *({S.ORDER_ID: i, S.CREATED_AT: text(h)} for i, h in placed.items()), {S.ORDER_ID: "18", S.QUANTITY: "7", S.CREATED_AT: text(510)})
+    approved = {S.STATUS: "true"}
+    unknown = [{**approved, S.PAYMENT_ORDER_ID: f"9{n}" if n % 2 else None, S.PROCESSED_AT: text(h)} for n, h in enumerate(paid)]
+    # Order 11 is paid under an untidy id, and one payment came twice.
+    others = [{**approved, S.PAYMENT_ORDER_ID: "011 "}, {**unknown[3], S.SOURCE_FILE: "again"}, {**unknown[0], S.STATUS: "false"}]
+    others += [{**approved, S.PAYMENT_ORDER_ID: "99", S.PAYMENT_AMOUNT: a, S.PROCESSED_AT: text(582)} for a in (None, "R$ 87,50")]
+    expected = []
+    open_orders = [(i, h, Decimal(100)) for i, h in placed.items() if h is not None and i != "11"] + [("18", 510, Decimal("87.5"))]
+    asked = [(h, Decimal(100)) for h in paid] + [(582, None), (582, Decimal("87.5"))]
+    pairs = [
+        (n, i) for n, (at, amount) in enumerate(asked) for i, h, total in open_orders if at is not None and amount == total and 0 <= round(at * 3600) - h * 3600 <= 72 * 3600
+    ]
+    for n, (at, amount) in enumerate(asked):
+        fitting = [i for m, i in pairs if m == n]
+        alone = len(fitting) == 1 and sum(i == fitting[0] for _, i in pairs) == 1
+        expected.append((text(at), amount, len(fitting), fitting[0] if alone else None))
+    found = matching.match_unassigned(orders, feeds.payments(spark, *unknown, *others)).collect()
+    assert Counter((r.processed_at and r.processed_at.isoformat(), r.amount, r.candidates, r.order_id) for r in found) == Counter(expected)
+    assert {order for *_, order in expected} == {None, "15", "16", "18"} and {n for *_, n, _ in expected} == {0, 1, 2}
+
+
 # --- daily runs --------------------------------------------------------------------------
 
 
