@@ -33,9 +33,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # A label, such as "id" or "api_key", a sign, perhaps a quote, and the value after it.
 LABEL = r"(?<![^\W_])([^\W\d_]{2,20}(?:[_-][^\W\d_]{2,20})? ?(?:[:=#]|=>) ?[\"']?)"
-# Three or more short groups, as in account and phone numbers, or one run of characters.
+# Three to nine short groups, as in phone and account numbers (the longest IBAN has nine), or one run of characters.
 GROUPS = r"(?=[+(]?[A-Z]*[0-9])[+(]?[A-Z0-9]{2,5}\)?(?:[ -][A-Z0-9]{2,5}){2,8}(?<=[0-9])(?![\w@+/-]|\.\w)"
-VALUE = rf"({GROUPS}|[A-Za-z0-9][\w.@+/-]{{4,127}})"
+VALUE = rf"({GROUPS}|[A-Za-z0-9][\w.@+/-]{{4,}})"
 LABELLED = re.compile(LABEL + VALUE)
 LABEL_BEFORE = re.compile(LABEL + r"\Z")
 WITH_DIGIT = re.compile(r"(?<!\S)(?=[+(]?[A-Za-z]{0,5}-?[0-9])" + VALUE)
@@ -43,7 +43,7 @@ WORDS_BEFORE = re.compile(r"(?<!\S)(?:([^\W\d_]{2,20})\s+)?([^\W\d_]{2,20})\s+\Z
 LONGEST_LABEL = 48
 # Formats that ordinary words and numbers don't have: access keys and long hexadecimal strings.
 SEED = re.compile(
-    r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,128})(?![A-Za-z0-9])"
+    r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,})(?![A-Za-z0-9])"
 )
 
 TURNS = 3

@@ -95,10 +95,12 @@ def mix(documents: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS
     found = {"mix_source": "t.source", "mix_size": "source_size", "mix_target": "target", "mix_whole": "whole"}
     found = [F.col(column).alias(name) for name, column in found.items()]
     chosen = stored(chosen.select(*found, F.col("threshold").alias("mix_threshold")), "mix-choice")
-    extra = F.coalesce((position < F.col("mix_threshold")).cast("int"), F.lit(0))
-    taken = documents.join(chosen, documents["source"].eqNullSafe(chosen["mix_source"]))
+    extra = F.coalesce((F.col("position") < F.col("mix_threshold")).cast("int"), F.lit(0))
+    # A whole document is one column here, so its names can't clash.
+    whole_rows = documents.select(F.struct("*").alias("document"), "source", position.alias("position"))
+    taken = whole_rows.join(chosen, F.col("source").eqNullSafe(F.col("mix_source")))
     return taken.select(
-        *(column for column in documents.columns if column not in ("source_size", "target", "copies")),
+        *(F.col("document")[c].alias(c) for c in documents.columns if c not in ("source_size", "target", "copies")),
         F.col("mix_size").alias("source_size"),
         F.col("mix_target").alias("target"),
         (F.col("mix_whole") + extra).alias("copies"),

@@ -137,8 +137,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     the Euclidean distance; equal distances by vec_id.
 
     Both tables have vec_id and embedding.  A query isn't its own neighbour.
-    Vectors that are null, zero, incomplete or not finite take no part, and
-    repeated ids count once.  Blocks of queries meet blocks of vectors; what
+    Vectors that are null, zero, incomplete or not finite take no part, nor do
+    those of another length than most (the shorter one in a tie), and repeated ids
+    count once.  Blocks of queries meet blocks of vectors; what
     leaves a block is its nearest few.  The codes are learned from at most
     ``SAMPLE_VECTORS`` vectors, those whose ids have the smallest hashes."""
 
@@ -147,12 +148,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         return rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"]).select("vec_id", double)
 
     vectors, queries = cleaned(vectors), cleaned(queries)
+    length = F.size("embedding")
+    lengths = vectors.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if lengths is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    vectors, queries = vectors.where(length == lengths["length"]), queries.where(length == lengths["length"])
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toPandas()["embedding"]
     schema = "query_id long, vec_id long, score double"
-    if sample.empty:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     codes = learn_codes(np.stack(sample))
-    blocks = -(-vectors.count() // BLOCK_VECTORS)
+    blocks = -(-lengths["count"] // BLOCK_VECTORS)
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

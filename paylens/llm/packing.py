@@ -216,13 +216,14 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces
     to and its offset there, without gaps from 0.
 
     Repeated rows are packed as often as they come.  An empty table gives an
-    empty result."""
-    pieces = stored(pieces, "token-pieces")
+    empty result.  Columns of ``pieces`` that are named sequence_id or offset are
+    replaced."""
+    pieces = stored(pieces.drop("sequence_id", "offset"), "token-pieces")
     groups = -(-pieces.count() // group_pieces) or 1
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack_group(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop(columns="packing_group").sort_values(["doc_id", "piece"], kind="stable", ignore_index=True)
+        group = group.sort_values(["doc_id", "piece"], kind="stable", ignore_index=True)
         lengths = group["length"].tolist()
         sequence, offset = np.zeros((2, len(lengths)), np.int64)
         for number, items in enumerate(pack_lengths(lengths, sequence_tokens)):
@@ -232,8 +233,8 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces
                 at += lengths[item]
         return group.assign(sequence_id=sequence, offset=offset)
 
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInPandas(pack_group, schema)
+    group_number = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    return pieces.groupBy(group_number).applyInPandas(pack_group, schema)
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

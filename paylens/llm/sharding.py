@@ -77,9 +77,11 @@ def shard_by_bytes(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -
     smallest.  Shards can be empty when there are fewer rows than shards.  Columns
     of ``rows`` that are named shard or slot are replaced."""
     rows = rows.drop("shard", "slot")
-    rows = stored(rows.withColumn("key", F.coalesce("key", F.lit(-(2 ** (KEY_BITS - 1))))), "shard-rows")
-    shard = shard_number(F.col("key"), byte_splitters(rows.select("key", "size"), shards, tolerance))
-    placed = rows.withColumn("shard", shard.cast("int")).orderBy("shard", "key")
+    rows = rows.withColumn("key", F.coalesce("key", F.lit(-(2 ** (KEY_BITS - 1)))))
+    # A whole row is one column here, so its names can't clash.
+    whole = stored(rows.select(F.struct("*").alias("row")), "shard-rows")
+    shard = shard_number(F.col("row.key"), byte_splitters(whole.select("row.key", "row.size"), shards, tolerance))
+    placed = whole.withColumn("shard", shard.cast("int")).orderBy("shard", "row.key")
     # Consecutive within a task's part of the order; the part's number is in the upper bits.
     placed = stored(placed.withColumn("shard_place", F.monotonically_increasing_id()), "shard-order")
     part = F.shiftright("shard_place", ROW_BITS)
@@ -92,4 +94,4 @@ def shard_by_bytes(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -
     runs = F.broadcast(runs.drop("run_rows"))
     slot = F.col("shard_place") - F.col("first_place") + F.col("before")
     joined = placed.withColumn("shard_part", part).join(runs, ["shard", "shard_part"])
-    return joined.select(*rows.columns, "shard", slot.alias("slot"))
+    return joined.select("row.*", "shard", slot.alias("slot"))

@@ -294,3 +294,32 @@ def test_identifier_counts_equal_their_spans(spark, tiny_dir):
         assert all(n <= sum(span.startswith(kind) for span in spans) for n, kind in zip(counts, known))
         totals = [total + n for total, n in zip(totals, counts)]
     assert min(totals) > 0
+
+
+def test_columns_named_like_inner_ones_pass_through(spark):
+    names = ["mix_source", "mix_size", "position", "document", "first_place", "run_rows", "shard_part", "row", "packing_group"]
+    rows = [(i, i, "a", 10, 10, *(f"{name} {i}" for name in names)) for i in range(20)]
+    table = spark.createDataFrame(rows, f"doc_id long, key long, source string, size long, length long, {' string, '.join(names)} string")
+    clashing = table.withColumns({"piece": F.lit(0), "offset": F.lit("old"), "target": F.lit("old"), "slot": F.lit("old")})
+    weights = spark.createDataFrame([("a", 1)], "source string, weight int")
+    for result in (mixing.mix(clashing, weights), sharding.shard_by_bytes(clashing, 3), packing.pack(clashing)):
+        found = result.collect()
+        assert sorted(tuple(row[c] for c in table.columns) for row in found) == rows
+    assert sorted(row.offset for row in found) == list(range(0, 200, 10))
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(15)] + [(100 + i, [1.0, 2.0, float(i)]) for i in range(5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 100)"), nearest=3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(0, n, n, float(n)) for n in (1, 2, 3)]
+    assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_long_values_are_found_whole(spark):
+    # Tokens made up for the test.
+    rows = [(i, f"token={i:x}9af3{i:04x}bb17c0de{i:04x} now") for i in range(30, 40)]
+    rows += [(1, f"token={'Zx9-' * 59}Zx9k now"), (2, f"see {'0a1b' * 60} now")]
+    found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found}
+    assert spans[1] == [(6, 246)] and spans[2] == [(4, 244)]
