@@ -54,8 +54,11 @@ class LinearModel:
 
 @dataclass
 class StemCounts:
-    """Which stems (``stem``) rows (``row``) have, in how many words (``count``)."""
+    """Which stems (``stem``) rows (``row``) have, in how many words (``count``).
 
+    ``stem`` counts the stems that occur; ``hashes`` has their hashes, in order."""
+
+    hashes: np.ndarray
     rows: int
     row: np.ndarray
     stem: np.ndarray
@@ -64,23 +67,23 @@ class StemCounts:
     def where(self, chosen: np.ndarray) -> StemCounts:
         """The chosen rows, numbered anew."""
         inside, number = chosen[self.row], np.cumsum(chosen) - 1
-        return StemCounts(int(chosen.sum()), number[self.row[inside]], self.stem[inside], self.count[inside])
+        return StemCounts(self.hashes, int(chosen.sum()), number[self.row[inside]], self.stem[inside], self.count[inside])
 
     def weighed(self, weights: dict[int, float]) -> np.ndarray:
         """The sum of a row's stem weights, for every row."""
-        of_stem = np.zeros(2**HASH_BITS)
-        of_stem[list(weights)] = list(weights.values())
+        of_stem = np.zeros(len(self.hashes))
+        of_stem[np.searchsorted(self.hashes, list(weights))] = list(weights.values())
         return np.bincount(self.row, weights=self.count * of_stem[self.stem], minlength=self.rows)
 
 
 def fit(known: StemCounts, label: np.ndarray, earlier: np.ndarray) -> LinearModel:
     """Logistic regression on the stems that tell the classes apart best."""
-    with_stem = np.bincount(known.stem, minlength=2**HASH_BITS)
-    positive = np.bincount(known.stem, weights=label[known.row], minlength=2**HASH_BITS)
+    with_stem = np.bincount(known.stem, minlength=len(known.hashes))
+    positive = np.bincount(known.stem, weights=label[known.row], minlength=len(known.hashes))
     expected = with_stem * label.mean()
     strength = (positive - expected) ** 2 / np.maximum(expected * (1 - with_stem / (known.rows + 1)), 1e-9)
     chosen = np.argsort(-np.where(with_stem > 2, strength, 0), kind="stable")[:SELECTED_STEMS]
-    column = np.full(2**HASH_BITS, -1)
+    column = np.full(len(known.hashes), -1)
     column[chosen] = np.arange(len(chosen))
     used = column[known.stem] >= 0
     x = np.zeros((known.rows, len(chosen) + earlier.shape[1]))
@@ -105,7 +108,7 @@ def fit(known: StemCounts, label: np.ndarray, earlier: np.ndarray) -> LinearMode
         ahead, ahead_bias = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
         weights, bias = new, new_bias
     weights /= scale
-    return LinearModel(bias, dict(zip(map(int, chosen), weights.tolist())), weights[len(chosen) :])
+    return LinearModel(bias, dict(zip(known.hashes[chosen].tolist(), weights.tolist())), weights[len(chosen) :])
 
 
 def fit_chain(known: StemCounts, labels: np.ndarray) -> list[LinearModel]:
@@ -154,7 +157,10 @@ def train_chain(
     row = np.repeat(np.arange(len(sample), dtype=np.int32), np.asarray(pc.list_value_length(lists)))
     stem, count = (np.asarray(pc.list_flatten(sample.column(c))) for c in ("stems", "counts"))
     known = np.column_stack([np.asarray(sample.column(c), float) for c in categories])
-    return fit_chain(StemCounts(len(sample), row, stem, count), known)
+    occurs = np.zeros(2**HASH_BITS, bool)
+    occurs[stem] = True
+    number = np.cumsum(occurs, dtype=np.int32) - 1
+    return fit_chain(StemCounts(np.flatnonzero(occurs), len(sample), row, number[stem], count), known)
 
 
 class WordWeights(dict):
