@@ -16,13 +16,14 @@ import string
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import stored
+from paylens.llm.storage import discard, stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
@@ -46,12 +47,13 @@ SEED = re.compile(
     r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{16,})(?![A-Za-z0-9])"
 )
 
-TURNS = 3
 MIN_CONFIDENCE = 0.6
 PRIOR_INSTANCES = 2.0
 # Fewer different values can't make a label trusted.
 MIN_VALUES = 3
 MIN_SHARE = 0.5
+# 4 MB.
+FILTER_BITS = 1 << 25
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -153,21 +155,41 @@ def scan(documents: DataFrame) -> DataFrame:
     )
 
 
-def trusted_labels(values: DataFrame, turns: int = TURNS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def trusted_labels(values: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Labels that mostly stand before identifiers, from (label, value, seed).
 
-    A label's confidence is the mean trust in its different values, with a few
-    untrusted ones added; a seed's trust is 1, another value's the mean
-    confidence of its labels, if it has a digit."""
-    links = values.groupBy("label", "value").agg(F.max("seed").alias("seed"))
-    links = stored(links.withColumn("trust", F.col("seed").cast("double")), "label-links")
-    for turn in range(turns):
-        labels = links.groupBy("label").agg((F.sum("trust") / (F.count(F.lit(1)) + PRIOR_INSTANCES)).alias("confidence"))
-        if turn + 1 < turns:
-            trust = links.join(labels, "label").groupBy("value").agg(F.avg("confidence").alias("mean"))
-            learned = F.when(F.col("seed"), 1.0).when(F.col("value").rlike("[0-9]"), F.col("mean")).otherwise(0.0)
-            links = links.join(trust, "value").withColumn("trust", learned).drop("mean")
-    return labels.where(F.col("confidence") >= min_confidence)
+    A label's confidence is the share of its different values that are known to
+    be identifiers, with a few unknown ones added.  Seeds are known, and so is
+    every value with a digit after a label trusted already.  The turns end when
+    they bring no new label."""
+    links = stored(values.groupBy("label", "value").agg(F.max("seed").alias("known")), "label-links")
+    before = 0
+    while True:
+        known = F.count_if("known") / (F.count(F.lit(1)) + PRIOR_INSTANCES)
+        labels = links.groupBy("label").agg(known.alias("confidence")).where(F.col("confidence") >= min_confidence)
+        labels = stored(labels, "trusted-labels")
+        count = labels.count()
+        if count == before:
+            discard(links)
+            return labels
+        before = count
+        found = links.join(labels, "label", "left_semi").where(F.col("value").rlike("[0-9]")).select("value").distinct()
+        told = links.join(found.withColumn("found", F.lit(True)), "value", "left")
+        wider = stored(told.select("label", "value", (F.col("known") | F.col("found").isNotNull()).alias("known")), "label-links")
+        discard(links, labels)
+        links = wider
+
+
+def label_filter(labels: DataFrame) -> bytes:
+    """A bit for the checksum of every label.  It has ``FILTER_BITS`` bits however
+    many labels there are; a few other words share their bits."""
+    place = F.crc32(F.col("label").cast("binary")) % FILTER_BITS
+    # Spark's bitmaps have 32,768 bits each.
+    parts = labels.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place % 32768).alias("bits"))
+    bits = bytearray(FILTER_BITS // 8)
+    for row in parts.collect():
+        bits[4096 * row["part"] : 4096 * (row["part"] + 1)] = row["bits"]
+    return bytes(bits)
 
 
 def without_common_words(values: DataFrame, documents: DataFrame) -> DataFrame:
@@ -176,23 +198,30 @@ def without_common_words(values: DataFrame, documents: DataFrame) -> DataFrame:
     signed = F.col("label").rlike("[:=#]")
     counts = values.where(~signed).groupBy("label").agg(F.count_distinct("value").alias("different"), F.count(F.lit(1)).alias("followed"))
     counts = stored(counts.where(F.col("different") >= MIN_VALUES), "word-labels")
-    labels = documents.sparkSession.sparkContext.broadcast({tuple(row["label"].split(" ")) for row in counts.select("label").collect()})
+    bits = documents.sparkSession.sparkContext.broadcast(label_filter(counts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = labels.value
-        single = {label[0] for label in wanted if len(label) == 1}
+        wanted = bits.value
+
+        def listed(label: str) -> int:
+            place = crc32(label.encode()) % FILTER_BITS
+            return wanted[place >> 3] >> (place & 7) & 1
+
         for batch in batches:
             places = Counter()
             for text in batch.column("text").to_pylist():
                 words = (text or "").lower().split()
+                single = set(filter(listed, set(words)))
                 places.update(filter(single.__contains__, words))
-                places.update(map(" ".join, filter(wanted.__contains__, zip(words, words[1:]))))
+                # The last word of a label of two is a label too.
+                pairs = Counter(compress(zip(words, words[1:]), map(single.__contains__, words[1:])))
+                for pair, times in pairs.items():
+                    if listed(label := " ".join(pair)):
+                        places[label] += times
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(places), pa.string()), pa.array(list(places.values()), pa.int64())], ["label", "places"]
             )
 
-    if not labels.value:
-        return values.where(signed)
     places = documents.select("text").mapInArrow(count, "label string, places long").groupBy("label").agg(F.sum("places").alias("places"))
     telling = counts.join(places, "label").where(F.col("followed") >= MIN_SHARE * F.col("places"))
     return values.where(signed).union(values.where(~signed).join(telling.select("label"), "label", "left_semi"))

@@ -227,6 +227,19 @@ def test_identifiers_after_learned_labels_and_words(spark):
         assert [text[start:end] for start, end in spans[i]] == ([value] if value else [])
 
 
+def test_labels_learned_from_other_labels_values(spark):
+    # Keys and numbers made up for the test: each label shares values with the one before it.
+    keys = [f"{i:x}9af3{i:04x}bb17c0de{i:04x}" for i in range(30, 90)]
+    shared = {"alpha": (0, 30), "beta": (0, 45), "gamma": (30, 52), "delta": (45, 54), "other": (60, 80)}
+    texts = [f"alpha={key} x" for key in keys]
+    texts += [f"{label}=pin-{number} x" for label, (first, end) in shared.items() for number in range(first, end)]
+    rows = list(enumerate(texts))
+    found = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found}
+    for i, text in rows:
+        assert spans[i] == ([] if text.startswith("other") else [text[text.index("=") + 1 : -2]])
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     random_ = neighbours.np.random.default_rng(5)
     vectors = random_.normal(size=(600, 16)).round(2)
