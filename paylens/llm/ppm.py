@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import intermediate_tables, stored
+from paylens.llm.storage import discard, intermediate_tables, stored
 from paylens.llm.words import utf8
 
 CONTEXT_BYTES = 5
@@ -249,7 +249,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     probability under the tokens' smoothed frequencies, score under the byte
     model.  A null text counts as an empty one; with nothing to learn from, all
     bytes are equally likely."""
-    rows = stored(read_blocks(documents), "text-blocks")
+    rows = stored(read_blocks(documents), "text-blocks", compression="zstd")
     blocks, texts = rows.where("vocabulary is not null"), rows.where("vocabulary is null")
     words = blocks.select("block", F.posexplode(F.arrays_zip(F.split("vocabulary", " ").alias("word"), F.col("counts").alias("n"))))
     words = words.select("block", F.col("pos").alias("place"), "col.word", "col.n")
@@ -297,7 +297,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
     block = texts.select("block", "doc_id", "held_out", "n_tokens", "tokens", "vocabulary").union(
         blocks.select("block", "doc_id", "held_out", "n_tokens", "tokens", "vocabulary")
     )
-    values = of_words.union(of_grams).withColumnRenamed("block", "of_block")
+    # Written first, so that the joins' shuffle files are gone when the blocks are shuffled.
+    values = stored(of_words.union(of_grams).withColumnRenamed("block", "of_block"), "block-values", compression="zstd")
+    discard(totals, scores)
     return block.groupBy("block").cogroup(values.groupBy("of_block")).applyInPandas(
         score,
         f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -18,7 +18,7 @@ _blocks: list[list[str]] = []
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 
     Later jobs read the files instead of working the rows out again, a lost
@@ -30,7 +30,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     if _blocks:
