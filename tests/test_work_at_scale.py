@@ -4,11 +4,12 @@ rows are made up for each case."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 import feeds
 from paylens import schemas as S
 from paylens.operators import quality
+from paylens.plans import landing
 
 
 def plan(df: DataFrame) -> str:
@@ -30,3 +31,15 @@ def test_single_rows_are_told_by_their_hashes(spark, large):
     found = quality.exact_duplicates(feeds.payments(spark, one, one, one, null, nulls, nulls, {S.STATUS: None}))
     assert sorted((r[S.FRAUD_ASSESSMENT].fraude or "", r.copies) for r in found.collect()) == [("", 2), ("false", 3)]
     assert "ShuffledHashJoin" in plan(found)
+
+
+def test_quarantine_writes_both_tables_without_sorting(spark, tmp_path, monkeypatch):
+    limits, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda *args, **named: (limits.append(spark.conf.get(landing.OPEN_FILES)), write(*args, **named))
+    )
+    before = spark.conf.get(landing.OPEN_FILES)
+    rows = feeds.payments(spark, {}, {S.STATUS: "?"}, {}, {S.STATUS: None}).coalesce(1)
+    found = landing.quarantine_payments(spark, rows, str(tmp_path / "out"))
+    assert sorted(r.valid for r in found.collect()) == [False, False, True, True]
+    assert limits == ["2"] and spark.conf.get(landing.OPEN_FILES) == before
