@@ -19,7 +19,9 @@ the sketches leave it open whether they are similar."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,10 @@ CELLS_PER_SHINGLE = 4
 SMALL_TEXT = 64
 WIDESPREAD_SHARE = 0.002
 WIDESPREAD_TEXTS = 3
-CACHED_WORDS = 400_000
+LONG_WORD = 64
+BYTES_AT_ONCE = 300_000
 RECENT_SHINGLES = 3_000_000
+PAIRS_AT_ONCE = 500
 HUBS = 4
 CELLS_BEFORE = 8
 
@@ -46,16 +50,9 @@ CELLS_BEFORE = 8
 BAND_BITS = 5
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, kept for reuse."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+LOW_BYTES = np.array([2 ** (8 * kept) - 1 for kept in range(9)], np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -65,19 +62,71 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingles(text: bytes, hashes: WordHashes, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted hashes of a text's different shingles; a text with fewer words has
-    one, and one without words none."""
-    words = text.lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    of_words = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    combined = np.full(len(words) - width + 1, width, np.uint64)
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts, one text after the other, and where
+    each text starts and ends among them.
+
+    Words are read eight bytes at a time, all words at once; only very long ones are
+    hashed one by one."""
+    data = b" ".join([b"", *texts, b""]).lower()
+    space = IS_SPACE[np.frombuffer(data, np.uint8)]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    eight_from = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    hashes = lengths.astype(np.uint64) * MIX
+    for at in range(0, LONG_WORD, 8):
+        longer = np.flatnonzero(lengths > at)
+        kept = LOW_BYTES[np.minimum(lengths[longer] - at, 8)]
+        hashes[longer] = mixed(hashes[longer] + (eight_from[starts[longer] + at] & kept))
+    for word in np.flatnonzero(lengths > LONG_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes, np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+
+
+def runs(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, given by their hashes."""
+    combined = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for at in range(width):
-        combined = (combined + of_words[at : at + len(combined)]) * MIX
+        combined = (combined + words[at : at + len(combined)]) * MIX
         combined ^= combined >> np.uint64(29)
-    return np.unique(combined)
+    return combined
+
+
+def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its different shingles; a text with fewer
+    words has one, and one without words none."""
+    start = 0
+    while start < len(texts):
+        end, held = start, 0
+        while end < len(texts) and held < BYTES_AT_ONCE:
+            held += len(texts[end])
+            end += 1
+        words, bounds = word_hashes(texts[start:end])
+        combined = runs(words, SHINGLE_WORDS)
+        for first, last in pairwise(bounds.tolist()):
+            if last - first < SHINGLE_WORDS:
+                yield runs(words[first:last], last - first) if last > first else np.zeros(0, np.uint64)
+                continue
+            found = np.sort(combined[first : last - SHINGLE_WORDS + 1])
+            yield found[firsts(found)]
+        start = end
+
+
+def firsts(values: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal values."""
+    marks = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=marks[1:])
+    return marks
+
+
+def frequent(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least ``least`` times, and how often they do."""
+    values = np.sort(values)
+    ends = values[least - 1 :]
+    often = ends[ends == values[: len(ends)]]
+    often = often[firsts(often)]
+    return often, np.searchsorted(values, often, "right") - np.searchsorted(values, often)
 
 
 def most_different(size: int) -> int:
@@ -120,7 +169,7 @@ def compared_cells(found: np.ndarray, widespread: np.ndarray) -> np.ndarray:
         else:
             cell_bits = band + CELLS_PER_SHINGLE.bit_length() - 1
             cell = found >> np.uint64(64 - cell_bits)
-            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+            starts = np.flatnonzero(firsts(cell))
             cells = np.bitwise_xor.reduceat(found, starts) + cell[starts] * MIX
             shared = np.logical_and.reduceat(common, starts)
         ranked = mixed(cells + np.uint64(band)) >> np.uint64(1) | shared.astype(np.uint64) << np.uint64(63)
@@ -139,16 +188,15 @@ def text_sets(documents: DataFrame) -> DataFrame:
     row; and widespread, shingles that many texts of a batch have, with their number."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(text, hashes) for text in utf8(batch.column("text"))]
+            sets = list(shingle_sets(utf8(batch.column("text"))))
             ids = [xxhash.xxh3_64_intdigest(found.tobytes()) if len(found) else None for found in sets]
             different = list(dict(zip(ids, sets)).values())
-            values, counts = np.unique(np.concatenate(different or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= max(WIDESPREAD_TEXTS, WIDESPREAD_SHARE * len(different))
+            least = max(WIDESPREAD_TEXTS, math.ceil(WIDESPREAD_SHARE * len(different)))
+            values, counts = frequent(np.concatenate(different or [np.zeros(0, np.uint64)]), least)
             lists = [None] * len(sets)
             if sets:
-                lists[0] = [{"shingle": v, "texts": n} for v, n in zip(values[often].view(np.int64).tolist(), counts[often].tolist())]
+                lists[0] = [{"shingle": v, "texts": n} for v, n in zip(values.view(np.int64).tolist(), counts.tolist())]
             kind = pa.list_(pa.struct([("shingle", pa.int64()), ("texts", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -183,11 +231,10 @@ def shared_cells(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies within a task are sketched once.
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             ids, sizes, cells = [], [], []
-            for text in utf8(batch.column("text")):
-                found = shingles(text, hashes)
+            for found in shingle_sets(utf8(batch.column("text"))):
                 set_id = xxhash.xxh3_64_intdigest(found.tobytes())
                 if len(found) and set_id not in seen:
                     seen.add(set_id)
@@ -212,11 +259,9 @@ def parity_sketches(texts: DataFrame) -> DataFrame:
     """(set_id, band, size, bits) of every text in each of its bands."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             rows = []
-            for set_id, text in zip(batch.column("set_id").to_pylist(), utf8(batch.column("text"))):
-                found = shingles(text, hashes)
+            for set_id, found in zip(batch.column("set_id").to_pylist(), shingle_sets(utf8(batch.column("text")))):
                 rows += [(set_id, band, len(found), parity_bits(found, band)) for band in bands(len(found))]
             kinds = {"set_id": pa.int64(), "band": pa.int64(), "size": pa.int64(), "bits": pa.list_(pa.int64())}
             yield pa.RecordBatch.from_arrays(
@@ -287,25 +332,24 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b), set_ids, whose sets are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, recent, held = WordHashes(), {}, 0
+        recent, held = {}, 0
         for batch in batches:
-            links = []
-            texts = (batch.column(name).to_pylist() for name in ("a", "b"))
-            for ids in zip(*texts, utf8(batch.column("one")), utf8(batch.column("other"))):
+            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(start, PAIRS_AT_ONCE)
+                if held > RECENT_SHINGLES:
+                    recent, held = {}, 0
                 # A text mostly has several pairs in a row.
-                sets = []
-                for set_id, text in zip(ids[:2], ids[2:]):
-                    found = recent.get(set_id)
-                    if found is None:
-                        if held > RECENT_SHINGLES:
-                            recent, held = {}, 0
-                        found = recent[set_id] = shingles(text, hashes)
-                        held += len(found)
-                    sets.append(found)
-                one, other = sets
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                links.append(100 * common >= MIN_PERCENT * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
+                a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
+                texts = dict(zip(a + b, utf8(part.column("one")) + utf8(part.column("other"))))
+                new = {set_id: text for set_id, text in texts.items() if set_id not in recent}
+                for set_id, found in zip(new, shingle_sets(list(new.values()))):
+                    recent[set_id] = found
+                    held += len(found)
+                links = []
+                for one, other in zip(map(recent.get, a), map(recent.get, b)):
+                    common = len(np.intersect1d(one, other, assume_unique=True))
+                    links.append(100 * common >= MIN_PERCENT * (len(one) + len(other) - common))
+                yield part.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     one = texts.select(F.col("set_id").alias("a"), F.col("text").alias("one"))
     other = texts.select(F.col("set_id").alias("b"), F.col("text").alias("other"))

@@ -87,6 +87,22 @@ def test_near_duplicates_equal_all_pairs(spark, documents, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_shingles_of_many_texts_at_once_equal_sets_of_words(monkeypatch):
+    # Made-up texts: words that differ only past 8 or 64 bytes, or by a zero byte at the
+    # end, and texts that start or end with white space or have none.
+    monkeypatch.setattr(ngram_join, "BYTES_AT_ONCE", 500)
+    long = "x" * 70
+    texts = ["", " \n", "a", "A ", "a\0", "b a", "a b", "abcdefgh", "abcdefghi", "abcdefghj", long + "y", long + "Z", long + "z"]
+    texts += [f"{prose(i, i)}\t" for i in range(40)] + ["a b c d e " * 9, " a b c d e", "é É", "É É"]
+    words = [text.encode().lower().split() for text in texts]
+    expected = [{tuple(w[at : at + 5]) for at in range(max(1, len(w) - 4))} if w else set() for w in words]
+    found = [found.tolist() for found in ngram_join.shingle_sets([text.encode() for text in texts])]
+    assert [len(hashes) for hashes in found] == [len(runs) for runs in expected]
+    assert all(hashes == sorted(set(hashes)) for hashes in found)
+    for one, runs in zip(found, expected):
+        assert [len(set(one) & set(other)) for other in found] == [len(runs & others) for others in expected]
+
+
 def changed(text: str, *places: int) -> str:
     return " ".join("changed" if at in places else word for at, word in enumerate(text.split()))
 
