@@ -27,18 +27,19 @@ def loose_id(c: Column) -> Column:
 def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments whose id equals no order id, with a reason: ``null_id``,
     ``format_mismatch`` (equal after trimming and dropping leading zeros) or
-    ``unknown``."""
+    ``unknown``.
+
+    The reason is found once per order id; whole payments are shuffled only to meet it."""
     order_ids = orders.select(F.col(S.ORDER_ID).alias("k")).where(F.col("k").isNotNull()).distinct()
     keyed = payments.withColumn("k", F.col(S.PAYMENT_ORDER_ID))
-    unmatched = salted_join(keyed, order_ids, "k", "left_anti").drop("k")
+    unmatched = keyed.select("k").where(F.col("k").isNotNull()).distinct().join(order_ids, "k", "left_anti")
     loose_ids = order_ids.select(loose_id(F.col("k")).alias("loose")).distinct().withColumn("hit", F.lit(True))
-    marked = salted_join(unmatched.withColumn("loose", loose_id(F.col(S.PAYMENT_ORDER_ID))), loose_ids, "loose", "left")
-    reason = (
-        F.when(F.col(S.PAYMENT_ORDER_ID).isNull(), F.lit("null_id"))
-        .when(F.col("hit"), F.lit("format_mismatch"))
-        .otherwise(F.lit("unknown"))
-    )
-    return marked.select(*S.PAYMENT_FEED_COLUMNS, S.SOURCE_FILE, reason.alias("reason"))
+    reason = F.when(F.col("hit"), F.lit("format_mismatch")).otherwise(F.lit("unknown")).alias("reason")
+    reasons = unmatched.withColumn("loose", loose_id(F.col("k"))).join(loose_ids, "loose", "left").select("k", reason)
+    columns = [*S.PAYMENT_FEED_COLUMNS, S.SOURCE_FILE]
+    without_id = payments.where(F.col(S.PAYMENT_ORDER_ID).isNull()).select(*columns, F.lit("null_id").alias("reason"))
+    named = keyed.where(F.col("k").isNotNull())
+    return salted_join(named, reasons, "k").select(*columns, "reason").union(without_id)
 
 
 def orders_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 import feeds
 from paylens import schemas as S
-from paylens.operators import quality
+from paylens.operators import linkage, quality
 from paylens.plans import landing
 
 
@@ -43,3 +43,14 @@ def test_quarantine_writes_both_tables_without_sorting(spark, tmp_path, monkeypa
     found = landing.quarantine_payments(spark, rows, str(tmp_path / "out"))
     assert sorted(r.valid for r in found.collect()) == [False, False, True, True]
     assert limits == ["2"] and spark.conf.get(landing.OPEN_FILES) == before
+
+
+def test_orphans_are_told_by_order_id_before_whole_payments_move(spark, large):
+    orders = feeds.orders(spark, {S.ORDER_ID: "7"}, {S.ORDER_ID: "8"}, {S.ORDER_ID: None})
+    ids = ["7", "8", " 08", " 08", "9", None, None, ""]
+    found = linkage.orphan_payments(orders, feeds.payments(spark, *[{S.PAYMENT_ORDER_ID: i} for i in ids]))
+    salted = [line for line in plan(found).splitlines() if "Sort [" in line and "_salt" in line]
+    assert len(salted) == 2
+    assert sorted((r[S.PAYMENT_ORDER_ID] or "", r.reason) for r in found.collect()) == [
+        ("", "null_id"), ("", "null_id"), ("", "unknown"), (" 08", "format_mismatch"), (" 08", "format_mismatch"), ("9", "unknown")
+    ]
