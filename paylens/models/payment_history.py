@@ -16,6 +16,7 @@ from paylens.functions import fraud_verdict, status_flag, verdict_boolean_strict
 from paylens.operators.followup import DAY_SECONDS, distinct_payments
 from paylens.operators.skew import salted_join
 from paylens.operators.versions import current_orders
+from paylens.workspace import saved
 
 SUMS = ["attempts", "refused", "active_orders"]
 
@@ -56,7 +57,8 @@ def payment_history_features(orders: DataFrame, payments: DataFrame) -> DataFram
     """One row per payment with its customer's history strictly before it: attempts,
     refusals, orders tried in the last 24 hours and seconds since the last attempt
     (NULL without one).  Payments of the same second don't count for each other."""
-    attempts = customer_payments(orders, payments)
+    # Read three times below.
+    attempts = saved(customer_payments(orders, payments), "customer-payments")
     none = F.lit(0)
     tried = attempts.select(
         "customer_id", "at", F.lit(1).alias("attempts"), F.coalesce(~F.col("status"), F.lit(False)).cast("int").alias("refused"), none.alias("active_orders")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 import feeds
 from paylens import schemas as S
+from paylens.models.payment_history import payment_history_features
 from paylens.operators import linkage, quality
 from paylens.plans import landing
 
@@ -54,3 +55,9 @@ def test_orphans_are_told_by_order_id_before_whole_payments_move(spark, large):
     assert sorted((r[S.PAYMENT_ORDER_ID] or "", r.reason) for r in found.collect()) == [
         ("", "null_id"), ("", "null_id"), ("", "unknown"), (" 08", "format_mismatch"), (" 08", "format_mismatch"), ("9", "unknown")
     ]
+
+
+def test_attempts_of_a_payment_history_are_worked_out_once(spark):
+    found = payment_history_features(feeds.orders(spark, {}), feeds.payments(spark, {}, {}, {S.PROCESSED_AT: "2025-08-22T08:15:33"}))
+    assert sorted((r.attempts_before, r.seconds_since_last) for r in found.collect()) == [(0, None), (1, 3600)]
+    assert all("customer-payments" in name for name in found.inputFiles()) and found.inputFiles()
