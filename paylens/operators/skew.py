@@ -15,6 +15,8 @@ outer, left semi and left anti joins with the big side on the left.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> D
     return counts.where(F.col(key).isNotNull() & (F.col("n") >= F.lit(min_share) * total)).select(key)
 
 
+def tasks_for(df: DataFrame, key: str, rows_per_task: int, buckets: int = 4096) -> tuple[int, bool]:
+    """Into how many tasks to spread ``df`` by ``key``, so that each holds about
+    ``rows_per_task`` rows, and whether single keys alone hold more than that.
+
+    Rows are counted per bucket of keys, so the count stays small for any number
+    of keys."""
+    counts = df.groupBy(F.pmod(F.xxhash64(key), F.lit(buckets))).agg(F.count(F.lit(1)).alias("n"))
+    rows, largest = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    return max(1, math.ceil(rows / rows_per_task)), largest - rows / buckets > rows_per_task
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``, from file sizes and the columns read."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 import feeds
 from paylens import schemas as S
 from paylens.models.payment_history import payment_history_features
-from paylens.operators import linkage, quality
+from paylens.operators import history, linkage, quality
 from paylens.plans import landing
 
 
@@ -61,3 +61,30 @@ def test_attempts_of_a_payment_history_are_worked_out_once(spark):
     found = payment_history_features(feeds.orders(spark, {}), feeds.payments(spark, {}, {}, {S.PROCESSED_AT: "2025-08-22T08:15:33"}))
     assert sorted((r.attempts_before, r.seconds_since_last) for r in found.collect()) == [(0, None), (1, 3600)]
     assert all("customer-payments" in name for name in found.inputFiles()) and found.inputFiles()
+
+
+def landed(day: int, quantity: str, order_id: str) -> dict:
+    return {S.ORDER_ID: order_id, S.QUANTITY: quantity, S.SOURCE_FILE: f"landing/orders/dt=2025-01-{day:02d}/part-0.csv.gz"}
+
+
+@pytest.mark.parametrize("copies, sorts", [(1, 1), (9, 2)])
+def test_history_sorts_few_rows_a_task_and_each_row_once(spark, monkeypatch, copies, sorts):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 4)
+    rows = [landed(day, quantity, "1") for day, quantity in [(1, "2"), (1, "3"), (5, "4")]] * copies
+    rows += [landed(2, "8", str(order_id)) for order_id in range(2, 11)]
+    found = history.order_version_history(feeds.orders(spark, *rows, {S.ORDER_ID: None}))
+    # An id with more rows than a task should hold is reduced in parts first.
+    assert plan(found).count("Sort [") == sorts
+    assert f", {-(-len(rows) // 4)}), REPARTITION_BY_NUM" in plan(found)
+    versions = sorted((int(r[S.ORDER_ID]), r.version, r[S.QUANTITY], r.valid_from.day) for r in found.collect())
+    assert versions == [(1, 1, "3", 1), (1, 2, "4", 5)] + [(order_id, 1, "8", 2) for order_id in range(2, 11)]
+
+
+def test_month_ends_repeat_only_versions_that_met_their_payments(spark, large):
+    orders = feeds.orders(spark, {S.SOURCE_FILE: "dt=2025-08-21/a"}, {S.QUANTITY: "4", S.SOURCE_FILE: "dt=2025-10-02/a"})
+    paid = [{S.SOURCE_FILE: f"dt=2025-{day}/a"} for day in ("07-30", "09-01", "09-02", "10-03")]
+    found = history.report_month_ends(orders, feeds.payments(spark, *paid, {S.SOURCE_FILE: "no day"}, {S.PAYMENT_ORDER_ID: "2"}))
+    # Lines above the join in the plan work on its result.
+    assert plan(found).index("explode(") < plan(found).index("SortMergeJoin")
+    figures = sorted((r.cutoff.month, r.pairs, r.orders, str(r.value)) for r in found.collect())
+    assert figures == [(8, 1, 1, "100.00"), (9, 3, 1, "100.00"), (10, 4, 1, "50.00")]
